@@ -1,0 +1,72 @@
+"""Compare a Spark result with the same question answered by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = ("charge_records", "upload_files", "upload_lines", "workbooks", "definition_classes",
+          "class_predictions", "value_predictions")
+
+
+def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).df()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return v
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        try:
+            return _norm(v.item())
+        except (ValueError, AttributeError):
+            return v
+    return v
+
+
+def _rows(pdf: pd.DataFrame, cols):
+    out = []
+    for rec in pdf[cols].itertuples(index=False, name=None):
+        out.append(tuple(_norm(v) for v in rec))
+    return out
+
+
+def _key(row):
+    return tuple((0, "") if v is None else (1, round(v, 6)) if isinstance(v, float) else (1, str(v))
+                 for v in row)
+
+
+def _close(a, b, rel=1e-7, abs_tol=1e-9):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+    return a == b
+
+
+def assert_same_rows(spark_df, data_dir: str, sql: str, rel: float = 1e-7) -> None:
+    got = spark_df.toPandas()
+    want = duckdb_result(data_dir, sql)
+    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    cols = list(got.columns)
+    g = sorted(_rows(got, cols), key=_key)
+    w = sorted(_rows(want, cols), key=_key)
+    for a, b in zip(g, w):
+        for x, y, c in zip(a, b, cols):
+            assert _close(x, y, rel), f"column {c}: {x!r} != {y!r}\n spark {a}\n duckdb {b}"
