@@ -37,12 +37,13 @@ def shared_root(spark: SparkSession) -> str:
     Jobs that must cut lineage, keep streaming progress or persist intermediate tables
     write below this folder, so that the work survives the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        # Unset: fall back to a folder below the warehouse, which a cluster keeps on shared
+        # storage, and record it so later jobs of the session agree.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_carelens_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
