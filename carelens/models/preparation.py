@@ -42,6 +42,12 @@ class Preparation:
         return self.model.transform(df)
 
 
+def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Repartition rows evenly over the cluster's cores before iterative model fitting."""
+    n = df.sparkSession.sparkContext.defaultParallelism * per_core
+    return df.repartition(n)
+
+
 def _lit(x: float | None) -> str:
     if x is None:
         return "CAST(NULL AS DOUBLE)"
@@ -90,6 +96,11 @@ def numbers_statement(stats: dict[str, float | None]) -> str:
     return "SELECT *, " + ", ".join(parts) + " FROM __THIS__"
 
 
+def fit_numbers(df: DataFrame) -> PipelineModel:
+    """Only the numeric stage: filled measures, cost per discharge and their z-scores."""
+    return PipelineModel(stages=[SQLTransformer(statement=numbers_statement(fitted_statistics(df)))])
+
+
 def fit_preparation(df: DataFrame, categories: Sequence[str] = CATEGORIES,
                     numeric: Sequence[str] = ("z_discharges", "z_cost_per_discharge", "z_charges"),
                     features_col: str = "features") -> Preparation:

@@ -81,3 +81,11 @@ def commit_version(spark: SparkSession, root: str, k: int, df: DataFrame) -> boo
     finally:
         stream.close()
     return True
+
+
+def read_all(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Union of every committed version: the table of a log whose versions are appends."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[os.path.join(root, f) for _, f in sorted(versions.items())])
