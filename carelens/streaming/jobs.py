@@ -83,6 +83,7 @@ def ingest_uploads(stream: DataFrame, upload_files: DataFrame, definition_classe
         versioned.commit_version(spark, f"{out_root}/files", batch_id,
                                  result.files.join(lines, "upload_id", "left_semi"))
         versioned.commit_version(spark, f"{out_root}/conformed", batch_id, result.accepted)
+        result.release()
 
     return _start(stream, handle, checkpoint, "ingest_uploads", available_now)
 
