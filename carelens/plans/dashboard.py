@@ -258,14 +258,16 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, view: FilterSet = PNEU
                       classes=SCATTER_CLASSES, top_n: int = 10) -> DataFrame:
     """The six dashboard charts for one filter set, as one long-form table.
 
-    The five aggregated charts share a single scan: one grouping-sets aggregation (an
-    Expand feeding one partial/final HashAggregate) computes discharges per definition,
-    means per class and definition, mean charges per state, discharges per provider and
-    rate-bin counts together.  The scatter points are row-level and are the only second
-    projection of the same filtered scan.
-
-    Columns: chart, key, key2, value (discharges, mean or count), avg_charges,
-    avg_payments, gap, rank (reimbursement and top-provider charts), charges, payments.
+    The five aggregated charts share a single scan and a single aggregation: one
+    grouping-sets aggregate (an Expand feeding one partial/final HashAggregate) computes
+    discharges per definition, means per class and definition, mean charges per state,
+    discharges per provider and rate-bin counts together, and one projection labels each
+    result row with its chart.  Ranks come from a window per chart over those aggregated
+    rows.  The scatter points are row-level and are the only second read of the source.
+
+    Columns: chart, key, key2, value (discharges, mean rate, mean charges or count),
+    avg_charges, avg_payments, gap, rank (reimbursement and top-provider charts), charges,
+    payments (scatter points).
     """
     rows = view.apply(charge_records(spark, data_dir))
     rate = no_nan("rate")
@@ -283,40 +285,44 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, view: FilterSet = PNEU
           F.avg("payments").alias("avg_payments"), F.count(F.lit(1)).alias("n"))
     # grouping_id bits follow the grouping column order: definition, classification,
     # state, provider, rate_bin (a set bit means "not grouped").
-    gid = {"definition": 0b01111, "class_definition": 0b00111, "state": 0b11011,
-           "provider": 0b11101, "rate_bin": 0b11110}
-    empty = F.lit(None)
-    volume = grouped.where((F.col("gid") == gid["definition"]) & F.col("definition").isNotNull()).select(
-        F.lit("volume").alias("chart"), F.col("definition").alias("key"), empty.cast("string").alias("key2"),
-        F.col("discharges").cast("double").alias("value"))
-    summary = grouped.where((F.col("gid") == gid["class_definition"]) & F.col("definition").isNotNull()
-                            & F.col("classification").isNotNull()).select(
-        F.lit("reimbursement").alias("chart"), F.col("classification").alias("key"),
-        F.col("definition").alias("key2"), F.col("avg_rate").alias("value"), "avg_charges", "avg_payments",
-        (F.col("avg_charges") - F.col("avg_payments")).alias("gap"),
-        F.row_number().over(_window([F.desc_nulls_last(round9("avg_rate")), F.asc("definition"),
-                                     F.asc("classification")])).alias("rank"))
-    by_state = grouped.where((F.col("gid") == gid["state"]) & F.col("state").isNotNull()).select(
-        F.lit("mean_charges_by_state").alias("chart"), F.col("state").alias("key"),
-        empty.cast("string").alias("key2"), F.col("avg_charges").alias("value"))
-    providers = (grouped.where((F.col("gid") == gid["provider"]) & F.col("provider").isNotNull())
-                 .orderBy(F.desc("discharges"), F.asc("provider")).limit(top_n))
-    providers = providers.select(
-        F.lit("top_providers").alias("chart"), F.col("provider").alias("key"),
-        empty.cast("string").alias("key2"), F.col("discharges").cast("double").alias("value"),
-        F.row_number().over(_window([F.desc("discharges"), F.asc("provider")])).alias("rank"))
-    histogram = grouped.where((F.col("gid") == gid["rate_bin"]) & F.col("rate_bin").isNotNull()).select(
-        F.lit("rate_histogram").alias("chart"), F.lit("All").alias("key"),
-        F.col("rate_bin").cast("string").alias("key2"), F.col("n").cast("double").alias("value"))
+    gid = F.col("gid")
+    is_volume, is_summary = gid == 0b01111, gid == 0b00111
+    is_state, is_provider, is_bins = gid == 0b11011, gid == 0b11101, gid == 0b11110
+    chart = (F.when(is_volume, "volume").when(is_summary, "reimbursement")
+             .when(is_state, "mean_charges_by_state").when(is_provider, "top_providers")
+             .when(is_bins, "rate_histogram"))
+    key = (F.when(is_volume, F.col("definition")).when(is_summary, F.col("classification"))
+           .when(is_state, F.col("state")).when(is_provider, F.col("provider"))
+           .when(is_bins & F.col("rate_bin").isNotNull(), F.lit("All")))
+    key2 = (F.when(is_summary, F.col("definition"))
+            .when(is_bins, F.col("rate_bin").cast("string")))
+    value = (F.when(is_volume | is_provider, F.col("discharges").cast("double"))
+             .when(is_summary, F.col("avg_rate")).when(is_state, F.col("avg_charges"))
+             .when(is_bins, F.col("n").cast("double")))
+    labelled = grouped.select(
+        chart.alias("chart"), key.alias("key"), key2.alias("key2"), value.alias("value"),
+        F.when(is_summary, F.col("avg_charges")).alias("avg_charges"),
+        F.when(is_summary, F.col("avg_payments")).alias("avg_payments"),
+        F.when(is_summary, F.col("avg_charges") - F.col("avg_payments")).alias("gap"))
+    labelled = labelled.where(F.col("key").isNotNull() & (~is_summary_key_missing()))
+    order = Window.partitionBy("chart").orderBy(
+        F.when(F.col("chart") == "reimbursement", round9("value")).desc_nulls_last(),
+        F.when(F.col("chart") == "top_providers", F.col("value")).desc_nulls_last(),
+        F.when(F.col("chart") == "reimbursement", F.col("key2")).asc(), F.asc("key"))
+    ranked = labelled.withColumn("rank", F.when(F.col("chart").isin("reimbursement", "top_providers"),
+                                                F.row_number().over(order)).cast("int"))
+    charts = ranked.where((F.col("chart") != "top_providers") | (F.col("rank") <= top_n))
     scatter = filters.scatter_points(rows, classes).select(
         F.lit("scatter").alias("chart"), F.col("series").alias("key"), F.col("provider").alias("key2"),
         "charges", "payments")
-    parts = [volume, summary, by_state, providers, histogram, scatter]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.select("chart", "key", "key2", "value", "avg_charges", "avg_payments", "gap",
-                      F.col("rank").cast("int").alias("rank"), "charges", "payments")
+    out = charts.unionByName(scatter, allowMissingColumns=True)
+    return out.select("chart", "key", "key2", "value", "avg_charges", "avg_payments", "gap", "rank",
+                      "charges", "payments")
+
+
+def is_summary_key_missing():
+    """Reimbursement rows need both a class and a definition."""
+    return (F.col("chart") == "reimbursement") & F.col("key2").isNull()
 
 
 def _window(order):

@@ -30,3 +30,28 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, data_dir, name, sql):
     assert_same_rows(getattr(dashboard, name)(spark, data_dir), data_dir, sql)
+
+
+def test_dashboard_refresh_agrees_with_each_chart(spark, data_dir):
+    from carelens.operators import filters, summaries
+    from carelens.operators.filters import FilterSet
+    from carelens.sources.tables import charge_records
+
+    view = FilterSet(state=None, discharges=(10, 500))
+    classes = ("Heart and Vessels", "Infections")
+    out = dashboard.dashboard_refresh(spark, data_dir, view=view, classes=classes).toPandas()
+    rows = view.apply(charge_records(spark, data_dir))
+    rs = summaries.reimbursement_summary(rows).toPandas()
+    got = out[out.chart == "reimbursement"].sort_values("rank")
+    assert list(rs.definition) == list(got.key2) and list(rs.classification) == list(got.key)
+    tp = summaries.provider_ranking(rows, 10).toPandas()
+    g2 = out[out.chart == "top_providers"].sort_values("rank")
+    assert list(tp.label) == list(g2.key) and list(tp.discharges) == list(g2.value.astype(int))
+    vol = summaries.volume_by(rows, "definition").toPandas().set_index("label").discharges
+    g3 = out[out.chart == "volume"].set_index("key").value
+    assert (vol.sort_index() == g3.sort_index().astype(int)).all()
+    hist = summaries.rate_histogram(rows).toPandas()
+    assert len(hist) == (out.chart == "rate_histogram").sum()
+    assert len(filters.scatter_points(rows, classes).toPandas()) == (out.chart == "scatter").sum()
+    assert set(out.chart) == {"volume", "reimbursement", "mean_charges_by_state", "top_providers",
+                              "rate_histogram", "scatter"}
