@@ -328,3 +328,15 @@ def is_summary_key_missing():
 def _window(order):
     # Used only on the handful of aggregated chart rows.
     return Window.orderBy(*order)
+
+
+ANOVA_CHARGES_BY_STATE_SQL = """
+WITH r AS (SELECT state, charges FROM charge_records
+           WHERE state IS NOT NULL AND charges IS NOT NULL AND NOT isnan(charges)),
+g AS (SELECT state, count(*) AS n, avg(charges) AS m, var_pop(charges) * count(*) AS ss FROM r GROUP BY state),
+t AS (SELECT count(*) AS k, sum(n) AS big_n, sum(n * m) / sum(n) AS grand, sum(ss) AS within FROM g),
+b AS (SELECT sum(g.n * (g.m - t.grand) * (g.m - t.grand)) AS between FROM g, t)
+SELECT CASE WHEN within > 0 AND big_n - k > 0 THEN (between / (k - 1)) / (within / (big_n - k)) END AS f,
+       CAST(k - 1 AS BIGINT) AS df_between, CAST(big_n - k AS BIGINT) AS df_within
+FROM t, b
+"""

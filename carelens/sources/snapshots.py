@@ -80,10 +80,10 @@ def write_json_records(df: DataFrame, path: str) -> None:
         F.nanvl(F.col(c), F.lit(None).cast(t)).alias(c) if t in ("double", "float") else F.col(c)
         for c, t in df.dtypes])
     (cleaned.write.option("ignoreNullFields", "false")
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
      .json(path))
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (spark.read.schema(schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    return (spark.read.schema(schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
             .json(path))

@@ -55,3 +55,33 @@ def test_dashboard_refresh_agrees_with_each_chart(spark, data_dir):
     assert len(filters.scatter_points(rows, classes).toPandas()) == (out.chart == "scatter").sum()
     assert set(out.chart) == {"volume", "reimbursement", "mean_charges_by_state", "top_providers",
                               "rate_histogram", "scatter"}
+
+
+def test_anova_matches_sql_and_closed_form(spark, data_dir):
+    from oracle import duckdb_result
+
+    got = dashboard.anova_charges_by_state(spark, data_dir).first()
+    want = duckdb_result(data_dir, dashboard.ANOVA_CHARGES_BY_STATE_SQL).iloc[0]
+    assert got.df_between == want.df_between and got.df_within == want.df_within
+    assert abs(got.f - want.f) <= 1e-9 * abs(want.f)
+    assert 0.0 <= got.p_value <= 1.0 and got.significant == (got.p_value < 0.05)
+
+
+def test_anova_three_groups_closed_form(spark):
+    from carelens.operators.summaries import anova
+
+    # Made-up rows for the test: three groups of charges.
+    rows = [("A", 1.0), ("A", 2.0), ("A", 4.0), ("B", 3.0), ("B", 5.0), ("B", 6.0), ("B", 2.5),
+            ("C", 9.0), ("C", 7.5), ("C", 8.0)]
+    r = anova(spark.createDataFrame(rows, "state string, charges double")).first()
+    d2 = r.df_within
+    assert r.df_between == 2
+    assert abs(r.p_value - (1 + 2 * r.f / d2) ** (-d2 / 2)) < 1e-12
+
+
+def test_anova_needs_two_groups(spark):
+    import pytest
+    from carelens.operators.summaries import anova
+
+    with pytest.raises(Exception, match="two groups"):
+        anova(spark.createDataFrame([("A", 1.0), ("A", 2.0)], "state string, charges double")).collect()
