@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import no_nan, safe_ratio
+from carelens.functions.quantiles import column_medians
 from carelens.schema import CATEGORIES
 
 NUMBERS = ("discharges", "charges", "payments", "rate", "cost_per_discharge")
@@ -59,12 +60,12 @@ def fitted_statistics(df: DataFrame) -> dict[str, float | None]:
 
     Three small aggregations; only their single result rows reach the driver.
     """
-    med = df.agg(*[F.percentile(no_nan(c), 0.5).alias(c) for c in ("discharges", "charges", "payments", "rate")]).first()
+    med = column_medians(df, ("discharges", "charges", "payments", "rate")).first()
     filled = df.select(*[F.coalesce(no_nan(c), F.lit(med[c])).alias(c)
                          for c in ("discharges", "charges", "payments", "rate")])
     ratio = safe_ratio("charges", "discharges")
     finite = F.when(~F.isnan(ratio) & (F.abs(ratio) != F.lit(float("inf"))), ratio)
-    ratio_median = filled.agg(F.percentile(finite, 0.5).alias("m")).first()["m"]
+    ratio_median = column_medians(filled.select(finite.alias("m")), ["m"]).first()["m"]
     numbers = filled.withColumn("cost_per_discharge", F.coalesce(finite, F.lit(ratio_median)))
     mom = numbers.agg(*[a for c in NUMBERS for a in (
         F.avg(c).alias(f"{c}__mean"), F.stddev_pop(c).alias(f"{c}__sd"))]).first()

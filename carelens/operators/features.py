@@ -9,21 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import no_nan, safe_ratio, scalar
-
-
-def _median(c: Column, accuracy: int | None) -> Column:
-    if accuracy:
-        return F.percentile_approx(c, 0.5, accuracy).cast("double")
-    return F.percentile(c, 0.5)
+from carelens.functions.quantiles import column_medians
 
 
 def medians(df: DataFrame, cols: Sequence[str], accuracy: int | None = None) -> DataFrame:
     """One row: the interpolated median (or an approximate one) of each column."""
-    return df.agg(*[_median(no_nan(c), accuracy).alias(c) for c in cols])
+    return column_medians(df, cols, accuracy)
 
 
 def impute_median(df: DataFrame, cols: Sequence[str], accuracy: int | None = None) -> DataFrame:
@@ -40,7 +35,7 @@ def cost_per_discharge(df: DataFrame, accuracy: int | None = None, out: str = "c
     ratio = safe_ratio("charges", "discharges")
     finite = F.when(~F.isnan(ratio) & (F.abs(ratio) != F.lit(float("inf"))), ratio)
     with_ratio = filled.withColumn("_ratio", finite)
-    fill = scalar(with_ratio.agg(_median(F.col("_ratio"), accuracy).alias("m")), "m")
+    fill = scalar(column_medians(with_ratio, ["_ratio"], accuracy), "_ratio")
     return with_ratio.withColumn(out, F.coalesce(F.col("_ratio"), fill)).drop("_ratio")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import is_present, long_form, no_nan, scalar
+from carelens.functions.quantiles import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -53,12 +54,6 @@ def missing_values(df: DataFrame) -> DataFrame:
     return out.select("column", F.col("missing_count").cast("bigint"), pct.alias("missing_pct"))
 
 
-def _quartiles(value: Column, accuracy: int | None) -> Column:
-    if accuracy:
-        return F.percentile_approx(value, QUARTILES, accuracy)
-    return F.percentile(value, QUARTILES)
-
-
 def box_summary(values: DataFrame, keys: Sequence[str], value: str = "value",
                 accuracy: int | None = None, small_keys: bool = False) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier counts per key.
@@ -67,9 +62,13 @@ def box_summary(values: DataFrame, keys: Sequence[str], value: str = "value",
     tables too large for an exact sort; the fences, whiskers and counts are then exact
     for the returned quartiles.
     """
-    q = values.groupBy(*keys).agg(_quartiles(F.col(value), accuracy).alias("_q"))
-    q = q.select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
+    if accuracy:
+        q = values.groupBy(*keys).agg(F.percentile_approx(F.col(value), QUARTILES, accuracy).alias("_q"))
+        q = q.select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+                     F.col("_q")[2].alias("q3"))
+    else:
+        q = exact_quantiles(values, keys, value, QUARTILES, prefix="_q").select(
+            *keys, F.col("_q0").alias("q1"), F.col("_q1").alias("median"), F.col("_q2").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(*keys, "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("_lo"),
                       (F.col("q3") + 1.5 * iqr).alias("_hi"))
@@ -159,9 +158,9 @@ def kernel_density(values: DataFrame, keys: Sequence[str], points: int = 100) ->
     keys = list(keys)
     stats = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.stddev_samp("value").alias("_sd"),
-        F.percentile("value", [0.25, 0.75]).alias("_q"),
         F.min("value").alias("_min"), F.max("value").alias("_max"))
-    iqr = F.col("_q")[1] - F.col("_q")[0]
+    stats = stats.join(exact_quantiles(values, keys, "value", [0.25, 0.75], prefix="_q"), keys)
+    iqr = F.col("_q1") - F.col("_q0")
     spread = F.when(iqr > 0, F.least(F.col("_sd"), iqr / 1.34)).otherwise(F.col("_sd"))
     stats = stats.where(F.col("_max") > F.col("_min")).select(
         *keys, "_n", "_min", "_max",
