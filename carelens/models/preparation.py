@@ -58,7 +58,7 @@ def _lit(x: float | None) -> str:
 def fitted_statistics(df: DataFrame) -> dict[str, float | None]:
     """Medians, the cost-ratio median, and means and deviations of the filled numbers.
 
-    Three small aggregations; only their single result rows reach the driver.
+    Three small aggregations; only their single result rows reach the Spark driver.
     """
     med = column_medians(df, ("discharges", "charges", "payments", "rate")).first()
     filled = df.select(*[F.coalesce(no_nan(c), F.lit(med[c])).alias(c)

@@ -51,7 +51,7 @@ def list_snapshots(spark: SparkSession, root: str) -> DataFrame:
     ``root``; entries that are not tables are skipped.
 
     Each snapshot's count is its own distributed aggregation; only the listing of names
-    happens on the driver.
+    happens on the Spark driver.
     """
     parts = []
     for name in _entries(spark, root):

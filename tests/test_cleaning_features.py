@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from carelens.plans import cleaning, features
-from oracle import assert_same_rows, duckdb_result
+from sql_check import assert_same_rows, duckdb_result
 
 CASES = [
     (cleaning, "clip_rate", cleaning.CLIP_RATE_SQL),

@@ -1,7 +1,7 @@
 import pytest
 
 from carelens.plans import dashboard
-from oracle import assert_same_rows
+from sql_check import assert_same_rows
 
 CASES = [
     ("filter_claims", dashboard.FILTER_CLAIMS_SQL),
@@ -58,7 +58,7 @@ def test_dashboard_refresh_agrees_with_each_chart(spark, data_dir):
 
 
 def test_anova_matches_sql_and_closed_form(spark, data_dir):
-    from oracle import duckdb_result
+    from sql_check import duckdb_result
 
     got = dashboard.anova_charges_by_state(spark, data_dir).first()
     want = duckdb_result(data_dir, dashboard.ANOVA_CHARGES_BY_STATE_SQL).iloc[0]

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from carelens.plans import evaluation
-from oracle import assert_same_rows, duckdb_result
+from sql_check import assert_same_rows, duckdb_result
 
 CASES = [
     ("regression_metrics", evaluation.REGRESSION_METRICS_SQL),

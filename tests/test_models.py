@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carelens.models import clustering, pricing, search, volume
 from carelens.plans import modeling
 from carelens.sources.tables import charge_records
-from oracle import duckdb_result
+from sql_check import duckdb_result
 
 
 @pytest.fixture(scope="module")

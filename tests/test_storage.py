@@ -5,7 +5,7 @@ import pytest
 from carelens.plans import storage
 from carelens.sources import snapshots
 from carelens.sources.tables import charge_records
-from oracle import assert_same_rows, duckdb_result
+from sql_check import assert_same_rows, duckdb_result
 
 
 def test_publish_round_trip(spark, data_dir, scratch_dir):
