@@ -27,9 +27,13 @@ SMALL_GROUP = 4
 
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    accuracy: int = DEFAULT_ACCURACY, prefix: str = "q") -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY, prefix: str = "q", position=None) -> DataFrame:
     """One row per group of ``keys`` with columns ``{prefix}0 .. {prefix}{len(probs) - 1}``:
-    the quantiles of the non-null ``value`` by linear interpolation at p (n - 1)."""
+    the quantiles of the non-null ``value`` by linear interpolation at p (n - 1).
+
+    ``position(n, p)`` may give another 0-based position (a Column) within one rank of
+    p (n - 1), e.g. floor(n p) for the order statistic v[floor(n p)].
+    """
     keys = list(keys)
     rows = values.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
     if not keys:
@@ -52,7 +56,7 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: S
         entries.append(F.struct(F.lit(j).alias("_j"), F.lit(float(p)).alias("_p"),
                                 lo.cast("double").alias("_lo"), hi.cast("double").alias("_hi")))
     brackets = stats.select(*group, "_n", F.explode(F.array(*entries)).alias("_e")).select(*group, "_n", "_e.*")
-    pos = F.col("_p") * (F.col("_n") - 1)
+    pos = F.col("_p") * (F.col("_n") - 1) if position is None else position(F.col("_n"), F.col("_p"))
     brackets = brackets.withColumn("_r0", F.floor(pos).cast("long")).withColumn("_frac", pos - F.floor(pos))
     # One bracket row per group and probability: a small side, broadcast by adaptive
     # execution once its size is known.
