@@ -1,8 +1,8 @@
 """Model evaluation from tables of labels, scores and predictions, one group per model.
 
 Every metric is a grouped aggregation over ``(model_id, ...)``.  Curves and areas work on
-counts per distinct score (or per score bin), so the per-model running sums run over a
-pre-aggregated table instead of the raw rows.
+counts per distinct score (or per score bin); running sums over those counts are split into
+score ranges (``carelens.functions.running``), so no task holds a whole model's scores.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.functions.running import running_totals
+
 EPS = 1e-15
 
 
@@ -104,14 +106,14 @@ def roc_curve(df: DataFrame, keys: Sequence[str] = ("model_id",), label: str = "
               score: str = "score") -> DataFrame:
     """True and false positive rates at every distinct score; models lacking a class skip."""
     keys = list(keys)
-    counts = _score_counts(df, keys, label, score)
-    down = Window.partitionBy(*keys).orderBy(F.desc("_s")).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    cum = counts.select(*keys, "_s", F.sum("_pos").over(down).alias("_tp"), F.sum("_neg").over(down).alias("_fp"),
-                        F.sum("_pos").over(whole).alias("_P"), F.sum("_neg").over(whole).alias("_N"))
-    return cum.where((F.col("_P") > 0) & (F.col("_N") > 0)).select(
-        *keys, F.col("_s").alias("threshold"), (F.col("_fp") / F.col("_N")).alias("fpr"),
-        (F.col("_tp") / F.col("_P")).alias("tpr"))
+    counts = running_totals(_score_counts(df, keys, label, score), keys, "_s", ["_pos", "_neg"])
+    totals = counts.groupBy(*keys).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
+    cum = counts.join(totals.where((F.col("_P") > 0) & (F.col("_N") > 0)), keys)
+    # Rows scoring at least t: everything minus the rows strictly below t.
+    tp = F.col("_P") - (F.col("_pos_cum") - F.col("_pos"))
+    fp = F.col("_N") - (F.col("_neg_cum") - F.col("_neg"))
+    return cum.select(*keys, F.col("_s").alias("threshold"), (fp / F.col("_N")).alias("fpr"),
+                      (tp / F.col("_P")).alias("tpr"))
 
 
 def _threshold_index(score: Column, steps: int) -> Column:
@@ -143,8 +145,8 @@ def binned_roc_curve(df: DataFrame, keys: Sequence[str] = ("model_id",), label:
 def auc_from_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Area under the ROC curve from per-score positive and negative counts: the chance a
     positive outscores a negative, ties counting one half."""
-    up = Window.partitionBy(*keys).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    below = counts.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(up), F.lit(0)))
+    below = running_totals(counts, keys, "_s", ["_neg"]).withColumn(
+        "_neg_below", F.col("_neg_cum") - F.col("_neg"))
     agg = below.groupBy(*keys).agg(
         F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))).alias("_w"),
         F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
