@@ -216,8 +216,8 @@ def rate_histogram_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _histogram_sql(segment: str, extra: str) -> str:
     return f"""
-SELECT segment, bin, bin * 0.1 AS lo, bin * 0.1 + 0.1 AS hi, count(*) AS n FROM (
-  SELECT {segment} AS segment, CAST(floor(round(rate / 0.1, 9)) AS BIGINT) AS bin
+SELECT segment, bin, bin * 0.1::DOUBLE AS lo, bin * 0.1::DOUBLE + 0.1::DOUBLE AS hi, count(*) AS n FROM (
+  SELECT {segment} AS segment, CAST(floor(round(rate / 0.1::DOUBLE, 9)) AS BIGINT) AS bin
   FROM charge_records WHERE rate IS NOT NULL AND NOT isnan(rate) {extra})
 GROUP BY segment, bin
 """
