@@ -41,14 +41,19 @@ def cluster_rows(df: DataFrame, features: Sequence[str] = ("charges", "rate", "d
     """Cluster rows on median-imputed, population-z-scored features; clusters are numbered
     by ascending centroid of the first feature.  Adds ``cluster``."""
     features = list(features)
+    keep = list(keep)
     if len(features) < 2:
         raise ValueError("clustering needs at least two features")
-    filled = feature_ops.impute_median(df.select(*keep, *features), features)
+    raw = [c for c in keep if c in features]
+    base = df.select(*[c for c in keep if c not in features], *features,
+                     *[F.col(c).alias(f"_raw_{c}") for c in raw])
+    filled = feature_ops.impute_median(base, features)
     scaled = feature_ops.standardize(filled, features)
     z = [f"z_{c}" for c in features]
     vectors = VectorAssembler(inputCols=z, outputCol="features").transform(scaled.fillna(0.0, z))
+    vectors = vectors.select(*[F.col(f"_raw_{c}").alias(c) if c in raw else F.col(c) for c in keep], "features")
     # Every restart re-reads the scaled vectors: keep them, spread over all cores.
-    vectors = spread(vectors.select(*keep, "features")).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = spread(vectors).persist(StorageLevel.MEMORY_AND_DISK)
     if vectors.limit(k).count() < k:
         raise ValueError(f"k-means with k={k} needs at least {k} rows")
     model = best_kmeans(vectors, k, restarts, seed)
@@ -57,12 +62,11 @@ def cluster_rows(df: DataFrame, features: Sequence[str] = ("charges", "rate", "d
     return model.transform(vectors).select(*keep, _renumber("prediction", order).alias("cluster"))
 
 
-def cluster_profile(df: DataFrame, clusters: DataFrame, features: Sequence[str] = ("charges", "rate", "discharges"),
-                    on: Sequence[str] = ("record_id", "loaded_at")) -> DataFrame:
-    """Mean of the unscaled, unimputed features per cluster."""
-    rows = df.select(*on, *features).dropDuplicates(list(on)).join(clusters, list(on))
-    return rows.groupBy("cluster").agg(*[F.avg(feature_ops.no_nan(c)).alias(f"mean_{c}") for c in features],
-                                      F.count(F.lit(1)).alias("n"))
+def cluster_profile(assigned: DataFrame, features: Sequence[str] = ("charges", "rate", "discharges")) -> DataFrame:
+    """Rows and mean unscaled, unimputed features per cluster, from rows that carry their
+    cluster and raw features (``cluster_rows(..., keep=(..., *features))``)."""
+    return assigned.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(feature_ops.no_nan(c)).alias(f"mean_{c}") for c in features])
 
 
 def cluster_areas(df: DataFrame, key: str = "state", metric: str = "charges", k: int = 3,

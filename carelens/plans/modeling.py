@@ -166,3 +166,12 @@ def auto_train_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model search for the medical classification (a category): leaderboard by mean
     per-class error."""
     return _run_search(spark, data_dir, "classification", True, "auto_train_classes")
+
+
+def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and mean unscaled, unimputed charges, rate and discharges of each cluster of
+    ``cluster_rows``: what the three row clusters look like in money and volume."""
+    features = ("charges", "rate", "discharges")
+    assigned = clustering.cluster_rows(charge_records(spark, data_dir), features,
+                                       keep=("record_id", "loaded_at", *features))
+    return clustering.cluster_profile(assigned, features)

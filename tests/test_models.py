@@ -135,3 +135,14 @@ def test_auto_train_classes_small_budget(spark, tiny_dir):
     k = duckdb_result(tiny_dir, "SELECT count(DISTINCT classification) AS k FROM charge_records").k[0]
     assert board.mean_per_class_error.iloc[0] < 1 - 1 / k
     assert len(board[board.family != "stacked"]) <= 2
+
+
+def test_cluster_profile_matches_assignments(spark, tiny_dir):
+    prof = modeling.cluster_profile(spark, tiny_dir).toPandas().set_index("cluster").sort_index()
+    assigned = clustering.cluster_rows(charge_records(spark, tiny_dir),
+                                       keep=("record_id", "loaded_at", "charges", "rate", "discharges")).toPandas()
+    assert prof.n.sum() == charge_records(spark, tiny_dir).count()
+    for c, g in assigned.groupby("cluster"):
+        assert prof.loc[c, "n"] == len(g)
+        for col in ("charges", "rate", "discharges"):
+            assert math.isclose(prof.loc[c, f"mean_{col}"], g[col].astype(float).mean(), rel_tol=1e-9)
