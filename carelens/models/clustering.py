@@ -21,7 +21,7 @@ def best_kmeans(vectors: DataFrame, k: int = 3, restarts: int = 10, seed: int =
     """Fit k-means once per seed and keep the lowest within-cluster sum of squares."""
     best = None
     for r in range(restarts):
-        model = KMeans(k=k, seed=seed + r, maxIter=100, tol=1e-7, featuresCol=features_col).fit(vectors)
+        model = KMeans(k=k, seed=seed + r, maxIter=40, tol=1e-5, featuresCol=features_col).fit(vectors)
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)
