@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from carelens.functions.columns import is_present, long_form, no_nan, rank_small, round9, scalar
 from carelens.functions.fdist import f_upper_tail
 from carelens.schema import FILTER_CATEGORIES
+from carelens.session import ship_package
 
 
 def total_discharges() -> F.Column:
@@ -203,6 +204,7 @@ def anova(df: DataFrame, key: str = "state", metric: str = "charges", alpha: flo
     aggregation on executors), then one pass over the group rows.  The p-value is the F
     distribution's upper tail, evaluated on the single result row.
     """
+    ship_package(df.sparkSession)
     rows = df.where(F.col(key).isNotNull() & is_present(metric))
     groups = rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"), F.avg(metric).alias("mean"),

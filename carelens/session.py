@@ -52,3 +52,33 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared root for one run of one job."""
     path = os.path.join(shared_root(spark).rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the carelens package importable in executor Python workers.
+
+    Jobs with Pandas UDFs, ``mapInPandas`` or ``applyInPandas`` send functions that live in
+    this package; the package is zipped once per application and added with ``addPyFile``,
+    which copies it to every executor.
+    """
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package)
+    handle, path = tempfile.mkstemp(prefix="carelens-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
