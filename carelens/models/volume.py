@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from carelens.models.preparation import fit_preparation, spread
 from carelens.operators import features as feature_ops
 from carelens.operators import labels, metrics, splits
+from carelens.session import cut_lineage
 
 VOLUME_CATEGORIES = ("classification", "state", "region")
 VOLUME_NUMERIC = ("z_cost_per_discharge",)
@@ -85,8 +86,10 @@ def balanced_classifier(df: DataFrame, features=("charges", "payments", "rate"),
     labelled = labels.threshold_label(df, "discharges", threshold).where(F.col("label").isNotNull())
     distribution = labels.class_distribution(labelled, "label")
     filled = feature_ops.impute_median(labelled, features)
-    ordered = splits.ordered_split(filled.select("record_id", "loaded_at", "label", "threshold", "adjusted", *features),
-                                   ("loaded_at", "record_id"), train_share)
+    # The ordered split runs a few small actions over its input; checkpoint the labelled
+    # rows once so those actions do not recompute the thresholds and medians.
+    filled = cut_lineage(filled.select("record_id", "loaded_at", "label", "threshold", "adjusted", *features))
+    ordered = splits.ordered_split(filled, ("loaded_at", "record_id"), train_share)
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(
         ordered.withColumn("label", F.col("label").cast("double")))
     vectors = spread(vectors).persist(StorageLevel.MEMORY_AND_DISK)

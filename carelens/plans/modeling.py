@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carelens.models import anomaly, clustering, pricing, store, volume
 from carelens.models.preparation import fit_numbers, spread
-from carelens.session import run_folder
+from carelens.session import cut_lineage, run_folder
 from carelens.sources.tables import charge_records
 
 KEEP = ("record_id", "loaded_at")
@@ -96,7 +96,7 @@ def fit_anomaly_model(spark: SparkSession, df: DataFrame, contamination: float =
     numbers = fit_numbers(df)
     z = spread(numbers.transform(df).select(*KEEP, *Z_FEATURES)).persist(StorageLevel.MEMORY_AND_DISK)
     forest = anomaly.fit_forest(z, Z_FEATURES, trees=trees, seed=seed)
-    scored = anomaly.score_frame(z, forest).checkpoint()
+    scored = cut_lineage(anomaly.score_frame(z, forest))
     z.unpersist()
     cut = scored.agg(F.percentile_approx("raw_score", contamination, 10_000).alias("q")).first()["q"]
     return numbers, forest, float(cut), scored

@@ -82,3 +82,10 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(path)
     _SHIPPED.add(sc.applicationId)
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy, so
+    later actions and lost executors never recompute its plan."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
