@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.models import anomaly, clustering, pricing, store, volume
+from carelens.models import anomaly, clustering, pricing, search, store, volume
 from carelens.models.preparation import fit_numbers, spread
 from carelens.session import cut_lineage, run_folder
 from carelens.sources.tables import charge_records
@@ -144,8 +144,6 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_search(spark: SparkSession, data_dir: str, target: str, classification: bool,
                 name: str, max_models: int = 10, max_secs: float = 300.0) -> DataFrame:
-    from carelens.models import search
-
     result = search.auto_train(charge_records(spark, data_dir), target, classification=classification,
                                max_models=max_models, max_secs=max_secs)
     folder = run_folder(spark, name)
