@@ -61,7 +61,13 @@ def volume_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _volume_report(spark, data_dir, "logistic")
+    """Holdout report of the logistic volume model; the fitted model (with its preparation)
+    is saved for ``predict_records`` unless one is saved already."""
+    fitted = volume.fit_volume_model(charge_records(spark, data_dir), "logistic")
+    if store.find(spark, data_dir, "volume_logistic") is None:
+        store.publish(spark, data_dir, "volume_logistic",
+                      lambda folder: fitted.model.write().save(os.path.join(folder, "model")))
+    return fitted.report
 
 
 def volume_svm(spark: SparkSession, data_dir: str) -> DataFrame:
