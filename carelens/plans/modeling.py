@@ -45,7 +45,13 @@ def export_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clustering.cluster_rows(charge_records(spark, data_dir))
+    """Cluster of every row; the assignments are saved for ``cluster_profile``."""
+    found = store.find(spark, data_dir, "cluster_rows")
+    if found is None:
+        assigned = clustering.cluster_rows(charge_records(spark, data_dir))
+        found = store.publish(spark, data_dir, "cluster_rows",
+                              lambda folder: assigned.write.parquet(os.path.join(folder, "assignments")))
+    return spark.read.parquet(os.path.join(found, "assignments"))
 
 
 def cluster_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,6 +182,8 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and mean unscaled, unimputed charges, rate and discharges of each cluster of
     ``cluster_rows``: what the three row clusters look like in money and volume."""
     features = ("charges", "rate", "discharges")
-    assigned = clustering.cluster_rows(charge_records(spark, data_dir), features,
-                                       keep=("record_id", "loaded_at", *features))
-    return clustering.cluster_profile(assigned, features)
+    rows = charge_records(spark, data_dir).select("record_id", "loaded_at", *features)
+    # Rows equal in record_id and loaded_at are copies and share a cluster, so one
+    # assignment per key joined back keeps every row exactly once.
+    clusters = cluster_rows(spark, data_dir).dropDuplicates(["record_id", "loaded_at"])
+    return clustering.cluster_profile(rows.join(clusters, ["record_id", "loaded_at"]), features)
