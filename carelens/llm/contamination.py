@@ -12,12 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.llm.joins import small_or_joined
 from carelens.session import cut_lineage
 from carelens.sources.tables import read_table
 
-# Item hashes are broadcast up to this number of rows (about 32 MB); larger sets are joined.
-BROADCAST_ROWS = 1_000_000
-
 
 def shingles(text: str, width: int) -> Column:
     """Hashes of all runs of ``width`` words of a text column, in order.
@@ -35,10 +33,6 @@ def shingles(text: str, width: int) -> Column:
     return F.coalesce(F.get(F.transform(found, runs), F.lit(0)), F.array().cast("array<bigint>"))
 
 
-def _small_or_joined(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def find_items(docs: DataFrame, items: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Pairs of documents and the benchmark items they contain.
 
@@ -58,8 +52,8 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = 5, percent: int =
     if highest is None:
         highest = -(2**63)
     looked_up = texts.select("doc_id", F.explode(F.filter(shingles("text", width), lambda h: h <= highest)).alias("hash"))
-    pairs = cut_lineage(looked_up.join(_small_or_joined(lowest), "hash").select("doc_id", "item_id").distinct())
-    candidates = texts.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi").select(
+    pairs = cut_lineage(looked_up.join(small_or_joined(lowest), "hash").select("doc_id", "item_id").distinct())
+    candidates = texts.join(small_or_joined(pairs.select("doc_id").distinct()), "doc_id", "left_semi").select(
         "doc_id", shingles("text", width).alias("whole"))
     shared = F.size(F.array_intersect("item", "whole"))
     return (candidates.join(pairs, "doc_id").join(known, "item_id").select("doc_id", "item_id", shared.alias("shared"), "size")

@@ -63,23 +63,27 @@ def curve_position(ids: list[np.ndarray]) -> np.ndarray:
 
 
 def token_table(docs: DataFrame, path: str) -> DataFrame:
-    """(doc_id, place, ids): each document's ids, closed by the end mark, and its curve key."""
+    """(doc_id, place, ids): each document's ids, closed by the end mark, and its curve key.
+
+    The ids take two bytes each if the vocabulary allows, else four.
+    """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = tokens.load(path), np.array([tokens.END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start:start + 500]
-                ids = [encoder.encode(text) + end for text in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"].array,
-                                    "place": curve_position([np.frombuffer(i, "<u4") for i in ids]), "ids": ids})
+                ids = [np.frombuffer(encoder.encode(text) + end, "<u4") for text in part["text"]]
+                yield pd.DataFrame({"doc_id": part["doc_id"].array, "place": curve_position(ids),
+                                    "ids": [i.astype(f"<u{width}").tobytes() for i in ids]})
 
+    width = tokens.id_bytes(path)
     ship_package(docs.sparkSession)
     narrow = docs.select(F.col("doc_id").cast("long").cast("string"), "text")
     return narrow.mapInPandas(rows, "doc_id string, place long, ids binary").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
-def _pack(length: int):
+def _pack(length: int, width: int):
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequence, filled, held = TaskContext.get().partitionId() << 32, 0, []
 
@@ -92,7 +96,8 @@ def _pack(length: int):
 
         for batch in batches:
             done = []
-            for doc_id, ids in zip(batch["doc_id"], batch["ids"]):
+            for doc_id, stored in zip(batch["doc_id"], batch["ids"]):
+                ids = np.frombuffer(stored, f"<u{width}").astype("<u4").tobytes()
                 start, total = 0, len(ids) // 4
                 while start < total:
                     take = min(length - filled, total - start)
@@ -132,12 +137,13 @@ def pack_along_curve(docs: DataFrame, length: int = 2048, tokenizer: str | None
     is left at the end of a partition goes into shorter sequences, each a power of two long.
     Repeated rows and rows without a doc_id are packed like any other.
     """
-    table = cut_lineage(token_table(docs, tokenizer or tokens.tokenizer_path()))
+    path = tokenizer or tokens.tokenizer_path()
+    table = cut_lineage(token_table(docs, path))
     # Copies share a key; doc_id deals them out, and texts of one id follow by their ids' hash.
     ranged = table.withColumn("tie", F.xxhash64("doc_id", F.crc32("ids")))
     ranged = ranged.repartitionByRange("place", "tie").sortWithinPartitions("place", "tie")
     packed = ranged.select(F.col("doc_id").cast("string"), "ids").mapInPandas(
-        _pack(length), "doc_id string, start long, length long, ids binary, ids_crc32 long, doc_tokens long, "
+        _pack(length, tokens.id_bytes(path)), "doc_id string, start long, length long, ids binary, ids_crc32 long, doc_tokens long, "
                        "sequence_id long, offset long")
     return packed.withColumn("doc_id", F.col("doc_id").cast("long"))
 

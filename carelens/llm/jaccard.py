@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.components import connected_components
+from carelens.llm.joins import small_or_joined
 from carelens.llm.shingles import digest, shingle_set
 from carelens.session import cut_lineage, ship_package
 from carelens.sources.tables import read_table
@@ -142,7 +143,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     sets = cut_lineage(sets)
     possible = cut_lineage(_possible(table, sets, percent).select(F.col("first_id").alias("doc_id"), "mark1", "mark2"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(possible.select("doc_id"), "doc_id", "left_semi")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(
+        small_or_joined(possible.select("doc_id")), "doc_id", "left_semi")
     whole = cut_lineage(shingle_table(texts, width, 1.0).join(possible, ["doc_id", "mark1", "mark2"], "left_semi")
                         .dropDuplicates(["doc_id"]))
     links = _links(whole, _families(whole, percent), percent)

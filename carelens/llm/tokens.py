@@ -74,3 +74,8 @@ def load(path: str) -> WordTokenizer:
     if path not in _loaded:
         _loaded[path] = WordTokenizer(path)
     return _loaded[path]
+
+
+def id_bytes(path: str) -> int:
+    """Bytes that hold any id of the tokenizer: 2 or 4."""
+    return 2 if load(path).parts.tokenizer.get_vocab_size() <= 1 << 16 else 4
