@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.functions.joins import small_side
+
 DEFAULT_ACCURACY = 10_000
 SMALL_GROUP = 4
 
@@ -58,8 +60,8 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: S
     brackets = stats.select(*group, "_n", F.explode(F.array(*entries)).alias("_e")).select(*group, "_n", "_e.*")
     pos = F.col("_p") * (F.col("_n") - 1) if position is None else position(F.col("_n"), F.col("_p"))
     brackets = brackets.withColumn("_r0", F.floor(pos).cast("long")).withColumn("_frac", pos - F.floor(pos))
-    # One bracket row per group and probability: a small side, broadcast by adaptive
-    # execution once its size is known.
+    # One bracket row per group and probability: a small side, measured and then broadcast.
+    brackets = small_side(brackets)
     joined = rows.join(brackets.select(*group, "_j", "_lo", "_hi"), group).where(F.col("_v") <= F.col("_hi"))
     buckets = joined.groupBy(*group, "_j", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_x")).agg(
         F.count(F.lit(1)).alias("_c"))

@@ -11,21 +11,17 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.models.preparation import spread
+from carelens.models.preparation import side_by_side, spread
 from carelens.operators import features as feature_ops
 from carelens.operators import summaries
 
 
 def best_kmeans(vectors: DataFrame, k: int = 3, restarts: int = 10, seed: int = 42,
                 features_col: str = "features") -> KMeansModel:
-    """Fit k-means once per seed and keep the lowest within-cluster sum of squares."""
-    best = None
-    for r in range(restarts):
-        model = KMeans(k=k, seed=seed + r, maxIter=40, tol=1e-5, featuresCol=features_col).fit(vectors)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    return best[1]
+    """Fit k-means once per seed, side by side, and keep the lowest within-cluster sum of squares."""
+    models = side_by_side(lambda r: KMeans(k=k, seed=seed + r, maxIter=100, tol=1e-7, featuresCol=features_col).fit(vectors),
+                          range(restarts))
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def _renumber(prediction: str, order: list[int]):

@@ -11,11 +11,13 @@ a stock MLlib stage the whole preparation saves and loads with ``PipelineModel``
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import no_nan, safe_ratio
@@ -43,10 +45,23 @@ class Preparation:
         return self.model.transform(df)
 
 
-def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
-    """Repartition rows evenly over the cluster's cores before iterative model fitting."""
-    n = df.sparkSession.sparkContext.defaultParallelism * per_core
-    return df.repartition(n)
+def spread(df: DataFrame, per_core: int = 2, partition_bytes: int = 64 << 20) -> DataFrame:
+    """Repartition rows evenly before iterative model fitting: over all cores, and into more
+    partitions when the tables that the rows come from are large."""
+    wanted, leaves = 0, df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        kind = leaf.getClass().getSimpleName()
+        if kind == "LogicalRelation":
+            wanted += int(leaf.stats().sizeInBytes()) // partition_bytes
+        elif kind == "LogicalRDD":
+            wanted += leaf.rdd().getNumPartitions()
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism * per_core, wanted))
+
+
+def side_by_side(fit: Callable, inputs: Iterable, at_once: int = 5) -> list:
+    """Run ``fit`` for each input in threads of their own, so that their Spark jobs overlap."""
+    with ThreadPool(at_once) as pool:
+        return pool.map(inheritable_thread_target(SparkSession.getActiveSession())(fit), list(inputs))
 
 
 def _lit(x: float | None) -> str:

@@ -2,9 +2,9 @@
 
 A job that needs a model another job fits (the payment forest for its importances and
 export, the volume classifier for scoring, the isolation forest for streaming) loads the
-saved copy when one exists, and otherwise fits and saves it.  Each save goes to a fresh
-attempt folder; a small ``CURRENT`` file naming the finished attempt is written last and
-never replaced, so readers only ever see a complete model and nothing is deleted.
+newest saved copy when one exists, and otherwise fits and saves it.  Each save goes to a fresh
+attempt folder; a small marker file naming the finished attempt is written last, so readers
+only ever see a complete model, every new fit becomes the current one and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import time
 import uuid
 from collections.abc import Callable
 
@@ -21,7 +22,8 @@ from carelens.session import shared_root
 
 
 def model_base(spark: SparkSession, data_dir: str, name: str) -> str:
-    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    fs, path = _fs(spark, data_dir)
+    key = hashlib.sha1(fs.makeQualified(path).toString().encode("utf-8")).hexdigest()[:16]
     return os.path.join(shared_root(spark).rstrip("/"), "models", key, name)
 
 
@@ -72,15 +74,15 @@ def read_json(spark: SparkSession, path: str):
 
 def find(spark: SparkSession, data_dir: str, name: str) -> str | None:
     base = model_base(spark, data_dir, name)
-    current = read_text(spark, os.path.join(base, "CURRENT"))
-    return os.path.join(base, current.strip()) if current else None
+    fs, markers = _fs(spark, os.path.join(base, "finished"))
+    names = [f.getPath().getName() for f in fs.listStatus(markers)] if fs.exists(markers) else []
+    return os.path.join(base, max(names).partition("-")[2]) if names else None
 
 
 def publish(spark: SparkSession, data_dir: str, name: str, save: Callable[[str], None]) -> str:
-    """Save with ``save(folder)`` into a fresh attempt folder and make it current unless
-    another run already did; returns the folder that is current."""
+    """Save with ``save(folder)`` into a fresh attempt folder, make it current and return it."""
     base = model_base(spark, data_dir, name)
     attempt = f"attempt-{uuid.uuid4().hex[:12]}"
     save(os.path.join(base, attempt))
-    write_text(spark, os.path.join(base, "CURRENT"), attempt)
-    return find(spark, data_dir, name)
+    write_text(spark, os.path.join(base, "finished", f"{time.time_ns():020d}-{attempt}"), attempt)
+    return os.path.join(base, attempt)

@@ -69,44 +69,59 @@ def ordered_split(df: DataFrame, order: Sequence[str] = ("loaded_at", "record_id
     The boundary is found by distributed selection on the leading (time or numeric) key:
     approximate quantiles bracket the boundary, counts place the bracket, and only the
     bracket's rows are ranked exactly.  Rows outside the bracket are assigned by a plain
-    comparison, so no global sort or single-partition window touches the whole table.
+    comparison.  If too many rows share the boundary's key to be ranked in one task, the
+    search goes on among them with the next key.
     """
-    order = list(order)
-    lead = order[0]
-    dtype = dict(df.dtypes)[lead]
-    key = F.unix_micros(F.col(lead)) if dtype.startswith("timestamp") else F.col(lead).cast("double")
-    keyed = df.withColumn("_key", key)
-    n = keyed.count()
+    n = df.count()
     # floor(train * n) in exact arithmetic (0.7 * 20640 is 14447.999... in floating point).
-    k = math.floor(Fraction(str(train)) * n)
+    return _mark_first(df, list(order), math.floor(Fraction(str(train)) * n), n, out, accuracy)
+
+
+def _order_key(df: DataFrame, column: str):
+    dtype = dict(df.dtypes)[column]
+    key = F.unix_micros(F.col(column)) if dtype.startswith("timestamp") else F.col(column)
+    return key if dtype.startswith("timestamp") or dtype == "bigint" else key.cast("double")
+
+
+def _mark_first(df: DataFrame, order: list[str], k: int, n: int, out: str, accuracy: int) -> DataFrame:
+    """Mark the first ``k`` of the ``n`` rows of ``df`` in ``order`` as "train", the rest as "test"."""
     if k <= 0 or k >= n:
         return df.withColumn(out, F.lit("train" if k >= n else "test"))
-    lo_rank, below, bracket = 0, 0, keyed
-    target = k / n
-    eps = 2.0 / accuracy
-    lo_v = hi_v = None
-    while True:
-        qs = bracket.agg(F.percentile_approx("_key", [max(0.0, target - eps), min(1.0, target + eps)],
-                                             accuracy).alias("q")).first()["q"]
-        new_lo, new_hi = qs[0], qs[1]
-        stats = bracket.agg(F.count_if(F.col("_key") < new_lo).alias("b"),
-                            F.count_if((F.col("_key") >= new_lo) & (F.col("_key") <= new_hi)).alias("m")).first()
-        below_new = below + stats["b"]
-        # The bracket must hold the k-th row; widen to the current bracket if it does not.
-        if not (below_new < k <= below_new + stats["m"]):
-            break
-        lo_v, hi_v, below = new_lo, new_hi, below_new
-        bracket = bracket.where((F.col("_key") >= lo_v) & (F.col("_key") <= hi_v))
-        m = stats["m"]
-        if m <= MAX_RANKED_BRACKET or new_lo == new_hi:
-            break
-        target = (k - below) / m
-    if lo_v is None:
-        lo_v, hi_v, below = float("-inf"), float("inf"), 0
-    in_bracket = (F.col("_key") >= lo_v) & (F.col("_key") <= hi_v)
-    outside = keyed.where(~in_bracket).withColumn(
-        out, F.when(F.col("_key") < lo_v, F.lit("train")).otherwise(F.lit("test")))
+    keyed = df.withColumn("_key", _order_key(df, order[0]))
+    lowest, highest = keyed.agg(F.min("_key"), F.max("_key")).first()
+    lo, hi, below, m, bracket = lowest, highest, keyed.where(F.col("_key").isNull()).count(), n, keyed
+    if k <= below:
+        lo = hi = None
+    m -= below
+    while lo is not None and m > MAX_RANKED_BRACKET and lo != hi:
+        target, eps = (k - below) / m, 2.0 / accuracy
+        new_lo, new_hi = bracket.agg(F.percentile_approx("_key", [max(0.0, target - eps), min(1.0, target + eps)],
+                                                         accuracy)).first()[0]
+        if (new_lo, new_hi) == (lo, hi):
+            # Ties fill the bracket: keep either its lowest value or all others.
+            new_hi = lo
+        before, inside = bracket.agg(F.count_if(F.col("_key") < new_lo), F.count_if(F.col("_key").between(new_lo, new_hi))).first()
+        if k <= below + before:
+            m, hi = before, new_lo
+            bracket = bracket.where(F.col("_key") < hi)
+            hi = bracket.agg(F.max("_key")).first()[0]
+        elif k <= below + before + inside:
+            lo, hi, below, m = new_lo, new_hi, below + before, inside
+            bracket = bracket.where(F.col("_key").between(lo, hi))
+        else:
+            below, m = below + before + inside, m - before - inside
+            bracket = bracket.where(F.col("_key") > new_hi)
+            lo = bracket.agg(F.min("_key")).first()[0]
+    if lo is None:
+        below, in_bracket, earlier = 0, F.col("_key").isNull(), F.lit(False)
+        m = keyed.where(in_bracket).count()
+    else:
+        in_bracket, earlier = F.coalesce(F.col("_key").between(lo, hi), F.lit(False)), F.col("_key").isNull() | (F.col("_key") < lo)
+    outside = keyed.where(~in_bracket).withColumn(out, F.when(earlier, F.lit("train")).otherwise(F.lit("test")))
+    inside = keyed.where(in_bracket)
+    if m > MAX_RANKED_BRACKET and len(order) > 1:
+        inside = _mark_first(inside.drop("_key"), order[1:], k - below, m, out, accuracy)
+        return outside.drop("_key").unionByName(inside)
     rank = F.row_number().over(Window.orderBy(*[F.col(c) for c in ["_key"] + order[1:]]))
-    inside = keyed.where(in_bracket).withColumn(
-        out, F.when(F.lit(below) + rank <= F.lit(k), F.lit("train")).otherwise(F.lit("test")))
+    inside = inside.withColumn(out, F.when(F.lit(below) + rank <= F.lit(k), F.lit("train")).otherwise(F.lit("test")))
     return outside.unionByName(inside).drop("_key")

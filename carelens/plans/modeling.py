@@ -20,8 +20,9 @@ Z_FEATURES = ("z_discharges", "z_charges", "z_payments", "z_rate", "z_cost_per_d
 
 
 def price_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout quality of the payment forest: r2, mae (z units), mae in money, row counts."""
-    pf = pricing.price_forest_for(spark, data_dir, charge_records(spark, data_dir))
+    """Holdout quality of a newly fitted payment forest: r2, mae (z units), mae in money, row
+    counts.  The forest becomes the saved one for its importances and export."""
+    pf = pricing.refit_price_forest(spark, data_dir, charge_records(spark, data_dir))
     m = pf.metrics
     return spark.createDataFrame([(m["r2"], m["mae"], m["mae_units"], m["n_train"], m["n_test"])],
                                  "r2 double, mae double, mae_units double, n_train bigint, n_test bigint")
@@ -45,13 +46,8 @@ def export_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster of every row; the assignments are saved for ``cluster_profile``."""
-    found = store.find(spark, data_dir, "cluster_rows")
-    if found is None:
-        assigned = clustering.cluster_rows(charge_records(spark, data_dir))
-        found = store.publish(spark, data_dir, "cluster_rows",
-                              lambda folder: assigned.write.parquet(os.path.join(folder, "assignments")))
-    return spark.read.parquet(os.path.join(found, "assignments"))
+    """Cluster of every row."""
+    return clustering.cluster_rows(charge_records(spark, data_dir))
 
 
 def cluster_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +64,10 @@ def volume_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout report of the logistic volume model; the fitted model (with its preparation)
-    is saved for ``predict_records`` unless one is saved already."""
+    becomes the saved one for ``predict_records``."""
     fitted = volume.fit_volume_model(charge_records(spark, data_dir), "logistic")
-    if store.find(spark, data_dir, "volume_logistic") is None:
-        store.publish(spark, data_dir, "volume_logistic",
-                      lambda folder: fitted.model.write().save(os.path.join(folder, "model")))
+    store.publish(spark, data_dir, "volume_logistic",
+                  lambda folder: fitted.model.write().save(os.path.join(folder, "model")))
     return fitted.report
 
 
@@ -97,7 +92,11 @@ def predict_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    summary, _ = volume.balanced_classifier(charge_records(spark, data_dir))
+    """Binary metrics of the balanced classifier; the class distribution of its label is saved
+    beside them, in the folder that ``store.find`` names for ``balanced_classifier``."""
+    summary, distribution = volume.balanced_classifier(charge_records(spark, data_dir))
+    store.publish(spark, data_dir, "balanced_classifier",
+                  lambda folder: distribution.write.parquet(os.path.join(folder, "class_distribution")))
     return summary
 
 
@@ -149,8 +148,7 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation-forest scores of every row; the most isolated 5% are flagged -1."""
     df = charge_records(spark, data_dir)
     numbers, forest, cut, scored = fit_anomaly_model(spark, df)
-    if store.find(spark, data_dir, "anomaly_forest") is None:
-        store.publish(spark, data_dir, "anomaly_forest", lambda folder: _save_anomaly(spark, folder, numbers, forest, cut))
+    store.publish(spark, data_dir, "anomaly_forest", lambda folder: _save_anomaly(spark, folder, numbers, forest, cut))
     return flag(scored, cut)
 
 
@@ -182,8 +180,5 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and mean unscaled, unimputed charges, rate and discharges of each cluster of
     ``cluster_rows``: what the three row clusters look like in money and volume."""
     features = ("charges", "rate", "discharges")
-    rows = charge_records(spark, data_dir).select("record_id", "loaded_at", *features)
-    # Rows equal in record_id and loaded_at are copies and share a cluster, so one
-    # assignment per key joined back keeps every row exactly once.
-    clusters = cluster_rows(spark, data_dir).dropDuplicates(["record_id", "loaded_at"])
-    return clustering.cluster_profile(rows.join(clusters, ["record_id", "loaded_at"]), features)
+    assigned = clustering.cluster_rows(charge_records(spark, data_dir), features, keep=features)
+    return clustering.cluster_profile(assigned, features)
