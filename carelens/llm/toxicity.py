@@ -111,16 +111,16 @@ def _logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
     return tuple(beta.tolist())
 
 
-def _weigh(words: list[set[str]], labels: np.ndarray) -> dict[str, float]:
+def _weigh(texts: list[str], labels: np.ndarray) -> dict[str, float]:
     """Entries found clearly more often in toxic texts, with the lower bound of their log-likelihood ratio."""
     toxic, clean = Counter(), Counter()
-    for found, label in zip(words, labels):
+    for text, label in zip(texts, labels):
         if label:
-            toxic.update({e for w in found for e in entries_of(w)})
+            toxic.update({e for w in set(text.split()) for e in entries_of(w)})
     toxic = {entry: n for entry, n in toxic.items() if n > 1}
-    for found, label in zip(words, labels):
+    for text, label in zip(texts, labels):
         if not label:
-            clean.update({e for w in found for e in entries_of(w) if e in toxic})
+            clean.update({e for w in set(text.split()) for e in entries_of(w) if e in toxic})
     n_toxic, n_clean = labels.sum(), len(labels) - labels.sum()
     weights = {e: math.log(n / (n_toxic + 1)) - math.log((clean[e] + 0.5) / (n_clean + 1))
                - math.sqrt(1 / n + 1 / (clean[e] + 0.5)) for e, n in toxic.items()}
@@ -153,8 +153,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...]
     if not 0 < y.sum() < len(y):
         return Lexicon({}, exceptions, (-20.0, 0.0, 0.0))
     held = pd.util.hash_array(rows["doc_id"].to_numpy()) % 4 == 0
-    words = [set(text.split()) for text in rows["folded"]]
-    part = Lexicon(_weigh([w for w, h in zip(words, held) if not h], y[~held]), exceptions)
+    part = Lexicon(_weigh(rows["folded"][~held].tolist(), y[~held]), exceptions)
     if not 0 < y[held].sum() < held.sum():
         held = np.ones(len(y), bool)
     scale = _logistic(np.array([part.measures(text) for text, h in zip(rows["folded"], held) if h]), y[held])

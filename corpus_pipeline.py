@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from carelens.llm.contamination import find_items
 from carelens.llm.curve import pack_along_curve
 from carelens.llm.jaccard import jaccard_components
+from carelens.llm.joins import small_or_joined
 from carelens.llm.surrogates import with_surrogates
 from carelens.llm.toxicity import fit_lexicon, may_learn, toxicity_of
-from carelens.session import run_folder
+from carelens.session import cut_lineage, run_folder
 from carelens.sources.tables import read_table
 
 
@@ -32,16 +33,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     groups = jaccard_components(docs, width=5, percent=80)
     rows = groups.where("doc_id is not null").groupBy("doc_id").agg(
         F.min("component_id").alias("component_id"), F.count("*").alias("times"))
-    kept = docs.join(rows.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    repeated = rows.where("component_id = doc_id and times > 1").select("doc_id")
+    rows = cut_lineage(rows.where("component_id <> doc_id or times > 1"))
+    copies = small_or_joined(rows.where("component_id <> doc_id").select("doc_id"))
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = small_or_joined(rows.where("component_id = doc_id and times > 1").select("doc_id"))
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = find_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    found = cut_lineage(find_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct())
+    return docs.join(small_or_joined(found), "doc_id", "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
