@@ -45,9 +45,12 @@ class VolumeModel:
     n_test: int
 
 
-def fit_volume_model(df: DataFrame, kind: str = "tree", depth: int = 5, test: float = 0.2, seed: int = 42) -> VolumeModel:
-    """Label by group volume (median group total), stratified split, fit and report."""
-    labelled = labels.group_volume_label(df, "definition").withColumn("label", F.col("is_high_volume").cast("double"))
+def fit_volume_model(df: DataFrame, kind: str = "tree", depth: int = 5, test: float = 0.2, seed: int = 42,
+                     threshold: float | None = None) -> VolumeModel:
+    """Label by group volume (above ``threshold`` discharges, by default the median group total),
+    stratified split, fit and report."""
+    labelled = labels.group_volume_label(df, "definition", threshold).withColumn(
+        "label", F.col("is_high_volume").cast("double"))
     prep = fit_preparation(df, VOLUME_CATEGORIES, VOLUME_NUMERIC)
     prepared = prep.transform(splits.stratified_split(labelled, "record_id", "label", test, seed))
     prepared = spread(prepared.select("record_id", "features", "label", "split")).persist(StorageLevel.MEMORY_AND_DISK)

@@ -8,6 +8,7 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.models import store
 from carelens.models.preparation import fit_preparation
 from carelens.operators import features, labels, splits
 from carelens.schema import CATEGORIES, ID_COLUMNS, MEASURES
@@ -123,8 +124,11 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_target(spark: SparkSession, data_dir: str, target: str = "classification",
                    ignored=ID_COLUMNS) -> DataFrame:
+    """Encode the target; its predictor columns are saved for the model search."""
     df = charge_records(spark, data_dir)
-    encoded, _ = encode_target(df, target, ignored)
+    encoded, predictors = encode_target(df, target, ignored)
+    store.publish(spark, data_dir, f"predictors_{target}",
+                  lambda folder: store.write_json(spark, os.path.join(folder, "predictors.json"), predictors))
     return encoded.select(*KEEP, F.col(target).alias("target"), "target_index")
 
 

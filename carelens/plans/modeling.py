@@ -154,8 +154,10 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_search(spark: SparkSession, data_dir: str, target: str, classification: bool,
                 name: str, max_models: int = 10, max_secs: float = 300.0) -> DataFrame:
+    prepared = store.find(spark, data_dir, f"predictors_{target}")
+    predictors = store.read_json(spark, os.path.join(prepared, "predictors.json")) if prepared else None
     result = search.auto_train(charge_records(spark, data_dir), target, classification=classification,
-                               max_models=max_models, max_secs=max_secs)
+                               max_models=max_models, max_secs=max_secs, predictors=predictors)
     folder = run_folder(spark, name)
     for model_id, oof in result.out_of_fold.items():
         oof.write.parquet(os.path.join(folder, "out_of_fold", model_id))

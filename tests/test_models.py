@@ -6,8 +6,8 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from carelens.models import clustering, pricing, search, volume
-from carelens.plans import modeling
+from carelens.models import clustering, pricing, search, store, volume
+from carelens.plans import features, modeling
 from carelens.sources.tables import charge_records
 from sql_check import duckdb_result
 
@@ -21,7 +21,15 @@ def test_price_forest_laws(spark, tiny_dir, forest):
     m = forest.metrics
     assert m["n_train"] + m["n_test"] == charge_records(spark, tiny_dir).count()
     assert m["r2"] >= 0.6
-    assert math.isclose(m["mae_units"], m["mae"] * forest.payments_sd)
+    assert math.isclose(m["mae_units"], m["mae"] * forest.target_sd)
+
+
+@pytest.mark.parametrize("target", ["charges", "rate"])
+def test_price_forest_for_other_targets(spark, tiny_dir, target):
+    fitted = pricing.fit_price_forest(charge_records(spark, tiny_dir), trees=5, depth=5, target=target)
+    assert target not in fitted.feature_names
+    assert fitted.metrics["r2"] > 0
+    assert ("payments" in fitted.feature_names) == (target == "rate")
 
 
 def test_top_features(forest):
@@ -78,6 +86,17 @@ def test_volume_models(spark, tiny_dir, kind):
     assert rep.loc["accuracy"].f1 >= majority - 0.01
 
 
+def test_volume_threshold_is_a_choice(spark, tiny_dir):
+    df = charge_records(spark, tiny_dir)
+    totals = sorted(r[1] or 0 for r in df.groupBy("definition").agg(F.sum("discharges")).collect())
+    cut = totals[len(totals) * 3 // 4]
+    fitted = volume.fit_volume_model(df, "tree", threshold=cut)
+    high = df.groupBy("definition").agg(F.coalesce(F.sum("discharges"), F.lit(0)).alias("t"), F.count("*").alias("n"))
+    share = high.agg(F.sum(F.when(F.col("t") > cut, F.col("n"))) / F.sum("n")).first()[0]
+    support = fitted.report.where("label = '1'").first()["support"]
+    assert abs(support / fitted.n_test - share) < 0.03
+
+
 def test_single_class_label_is_refused(spark):
     # Made-up rows for the test: every definition has the same total, so one class.
     df = spark.createDataFrame([(i, f"D{i % 2}", 10) for i in range(10)], "record_id bigint, definition string, discharges bigint")
@@ -128,6 +147,21 @@ def test_auto_train_small_budget(spark, tiny_dir):
     assert res.leader is not None
 
 
+def test_search_ranks_by_the_chosen_metric(spark, tiny_dir):
+    df = charge_records(spark, tiny_dir)
+    res = search.auto_train(df, "payments", max_models=2, max_secs=600, metric="mae", predictors=["charges", "state"])
+    board = res.leaderboard.toPandas().sort_values("rank")
+    assert board.mae.is_monotonic_increasing and res.predictors == ["charges", "state"]
+    with pytest.raises(ValueError, match="unknown metric"):
+        search.auto_train(df, "payments", metric="logloss")
+
+
+def test_prepare_target_saves_predictors(spark, tiny_dir):
+    features.prepare_target(spark, tiny_dir)
+    saved = store.read_json(spark, store.find(spark, tiny_dir, "predictors_classification") + "/predictors.json")
+    assert "charges" in saved and not {"classification", "record_id", "loaded_at"} & set(saved)
+
+
 def test_auto_train_classes_small_budget(spark, tiny_dir):
     res = search.auto_train(charge_records(spark, tiny_dir), "classification", classification=True, max_models=2,
                             max_secs=600)
