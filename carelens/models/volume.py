@@ -5,6 +5,8 @@ trained on an ordered split."""
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -14,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.models.preparation import fit_preparation, spread
+from carelens.models.preparation import Preparation, fit_preparation, spread
 from carelens.operators import features as feature_ops
 from carelens.operators import labels, metrics, splits
 from carelens.session import cut_lineage
@@ -45,15 +47,49 @@ class VolumeModel:
     n_test: int
 
 
-def fit_volume_model(df: DataFrame, kind: str = "tree", depth: int = 5, test: float = 0.2, seed: int = 42,
-                     threshold: float | None = None) -> VolumeModel:
-    """Label by group volume (above ``threshold`` discharges, by default the median group total),
-    stratified split, fit and report."""
+def _prepared(df: DataFrame, test: float, seed: int, threshold: float | None) -> tuple[Preparation, DataFrame]:
+    """The fitted preparation and the labelled, split and prepared rows, kept for many passes."""
     labelled = labels.group_volume_label(df, "definition", threshold).withColumn(
         "label", F.col("is_high_volume").cast("double"))
     prep = fit_preparation(df, VOLUME_CATEGORIES, VOLUME_NUMERIC)
     prepared = prep.transform(splits.stratified_split(labelled, "record_id", "label", test, seed))
-    prepared = spread(prepared.select("record_id", "features", "label", "split")).persist(StorageLevel.MEMORY_AND_DISK)
+    return prep, spread(prepared.select("record_id", "features", "label", "split")).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def share_of_discharges(df: DataFrame, percent: int) -> int:
+    """``percent`` % of all discharges, rounded down: a threshold for group totals."""
+    return percent * (df.agg(F.sum("discharges")).first()[0] or 0) // 100
+
+
+def compare_volume_models(df: DataFrame, threshold: int, kinds: Sequence[str] = ("tree", "logistic", "svm"),
+                          test: float = 0.2, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Fit all ``kinds`` on one split and compare them on its test rows.
+
+    Returns the binary metrics of each model, and its ten strongest features (model, rank, feature,
+    weight): importances of the tree, signed coefficients of the linear models.
+    """
+    prep, prepared = _prepared(df, test, seed, threshold)
+    train, held_out = prepared.where("split = 'train'"), prepared.where("split = 'test'")
+    n_train, scored, strongest = train.count(), [], []
+    for kind in kinds:
+        model = estimator(kind, n_train).fit(train)
+        weights = (model.featureImportances if kind == "tree" else model.coefficients).toArray()
+        order = sorted(range(len(weights)), key=lambda i: (-abs(weights[i]), prep.feature_names[i]))[:10]
+        strongest += [(kind, rank, prep.feature_names[i], float(weights[i])) for rank, i in enumerate(order, 1)]
+        scored.append(model.transform(held_out).select(
+            F.lit(kind).alias("model"), F.col("label").cast("int"), F.col("prediction").cast("int").alias("predicted")))
+    summary = metrics.binary_metrics(reduce(DataFrame.unionByName, scored), ["model"])
+    # One row per model, worked out before the prepared rows are given up.
+    summary = df.sparkSession.createDataFrame(summary.collect(), summary.schema)
+    prepared.unpersist()
+    return summary, df.sparkSession.createDataFrame(strongest, "model string, rank int, feature string, weight double")
+
+
+def fit_volume_model(df: DataFrame, kind: str = "tree", depth: int = 5, test: float = 0.2, seed: int = 42,
+                     threshold: float | None = None) -> VolumeModel:
+    """Label by group volume (above ``threshold`` discharges, by default the median group total),
+    stratified split, fit and report."""
+    prep, prepared = _prepared(df, test, seed, threshold)
     train = prepared.where(F.col("split") == "train")
     n_train = train.count()
     clf = estimator(kind, n_train, depth).fit(train)

@@ -228,3 +228,31 @@ def regression_metrics(df: DataFrame, keys: Sequence[str] = ("model_id",), actua
         *keys, F.col("n").cast("bigint").alias("n"),
         F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2"),
         "mae", F.sqrt("deviance").alias("rmse"), "deviance")
+
+
+def multiclass_metrics(df: DataFrame, key: str = "model_id", label: str = "label", pred: str = "predicted",
+                       p_true: str = "p_true") -> DataFrame:
+    """Log loss from the true class's probability, and the share of wrong rows averaged over classes."""
+    loss = -F.ln(F.greatest(F.col(p_true), F.lit(EPS)))
+    classes = df.groupBy(key, label).agg(F.sum(loss).alias("_loss"), F.count(F.lit(1)).alias("_n"),
+                                         F.avg((F.col(label) != F.col(pred)).cast("double")).alias("_err"))
+    return classes.groupBy(key).agg((F.sum("_loss") / F.sum("_n")).alias("logloss"), F.avg("_err").alias("mean_per_class_error"))
+
+
+def metric_rows(df: DataFrame, category: str, names: Sequence[str], key: str = "model") -> DataFrame:
+    """One row per model and metric, in the layout that ``class_counts`` shares."""
+    found = F.explode(F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names]))
+    return df.select(key, found.alias("_m")).select(
+        F.col(key).alias("model"), F.lit(category).alias("category"), "_m.metric", F.lit("").alias("actual"),
+        F.lit("").alias("predicted"), "_m.value")
+
+
+def class_counts(df: DataFrame, model: str, category: str, classes: Sequence[str], label: str = "label",
+                 pred: str = "predicted") -> DataFrame:
+    """Rows of one model for every pair of actual and predicted class, 0 if there are none."""
+    pairs = df.sparkSession.createDataFrame([(a, p) for a in classes for p in classes], "actual string, predicted string")
+    counts = df.groupBy(F.col(label).cast("string").alias("actual"), F.col(pred).cast("string").alias("predicted")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    return pairs.join(counts, ["actual", "predicted"], "left").select(
+        F.lit(model).alias("model"), F.lit(category).alias("category"), F.lit("count").alias("metric"), "actual", "predicted",
+        F.coalesce("_n", F.lit(0)).cast("double").alias("value"))

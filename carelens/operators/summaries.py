@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import is_present, long_form, no_nan, rank_small, round9, scalar
@@ -197,6 +197,29 @@ def definition_ranking(df: DataFrame, sort: str = "highest") -> DataFrame:
     return rank_small(means, order).select("rank", "label", "value")
 
 
+def means_by_sort(df: DataFrame) -> DataFrame:
+    """The reimbursement summary and the definition ranking in each of their other sort orders.
+
+    Both reports come from one grouping-sets aggregation.  ``report`` is "summary" (pairs of class
+    and definition) or "ranking" (definitions); ``value`` is the mean that ``sort`` names: charges,
+    payments or their gap, largest first, or the rate for "alpha", which sorts by definition.
+    """
+    means = (df.where(F.col("definition").isNotNull())
+             .groupingSets([["classification", "definition"], ["definition"]], "classification", "definition")
+             .agg(F.when(F.grouping("classification") == 1, "ranking").otherwise("summary").alias("report"),
+                  *[F.avg(no_nan(c)).alias(c) for c in ("rate", "charges", "payments")])
+             .where((F.col("report") == "ranking") | F.col("classification").isNotNull()))
+    values = {"charges": F.col("charges"), "payments": F.col("payments"),
+              "gap": F.col("charges") - F.col("payments"), "alpha": F.col("rate")}
+    rows = means.select("report", "classification", "definition", F.explode(F.array(*[
+        F.struct(F.lit(sort).alias("sort"), value.alias("value")) for sort, value in values.items()])).alias("_s"))
+    rows = rows.select("report", "_s.*", "classification", "definition")
+    order = Window.partitionBy("report", "sort").orderBy(
+        F.desc_nulls_last(F.when(F.col("sort") != "alpha", F.round("value", 6))), "definition", "classification")
+    return rows.withColumn("rank", F.row_number().over(order).cast("int")).select(
+        "report", "sort", "rank", "classification", "definition", "value")
+
+
 def anova(df: DataFrame, key: str = "state", metric: str = "charges", alpha: float = 0.05) -> DataFrame:
     """One-way analysis of variance of a metric across groups.
 

@@ -7,17 +7,22 @@ runs them in DuckDB and compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.functions.columns import no_nan, round9
+from carelens.functions.columns import no_nan, rank_small, round9
 from carelens.operators import filters, summaries
+from carelens.operators.cleaning import latest_versions, repair_ratio
 from carelens.operators.filters import FilterSet
+from carelens.session import cut_lineage, run_folder
+from carelens.sources import versioned
 from carelens.sources.tables import charge_records
 
 # The filter set of the sample dashboard view: pneumonia rows with 20 to 200 discharges and
 # a rate of at least 0.25.
 PNEUMONIA_VIEW = FilterSet(definition="PNEUMONIA", discharges=(20, 200), rate=(0.25, None))
+# The same ranges for all definitions.
+MEDIUM_VOLUME_VIEW = FilterSet(discharges=(20, 200), rate=(0.25, None))
 SCATTER_CLASSES = ("Heart and Vessels", "Infections")
 
 
@@ -254,22 +259,21 @@ FROM (SELECT definition AS label, avg(CASE WHEN NOT isnan(rate) THEN rate END) A
 """
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, view: FilterSet = PNEUMONIA_VIEW,
-                      classes=SCATTER_CLASSES, top_n: int = 10) -> DataFrame:
-    """The six dashboard charts for one filter set, as one long-form table.
+def chart_rows(rows: DataFrame, classes=(), top_n: int = 10) -> DataFrame:
+    """The six dashboard charts over ``rows``, as one long-form table.
 
     The five aggregated charts share a single scan and a single aggregation: one
     grouping-sets aggregate (an Expand feeding one partial/final HashAggregate) computes
     discharges per definition, means per class and definition, mean charges per state,
     discharges per provider and rate-bin counts together, and one projection labels each
-    result row with its chart.  Ranks come from a window per chart over those aggregated
-    rows.  The scatter points are row-level and are the only second read of the source.
+    result row with its chart.  These few rows are written once; the provider chart is a
+    distributed top-k over them.  The scatter points are row-level and are the only second
+    read of the source.
 
     Columns: chart, key, key2, value (discharges, mean rate, mean charges or count),
-    avg_charges, avg_payments, gap, rank (reimbursement and top-provider charts), charges,
+    avg_charges, avg_payments, gap, rank (reimbursement and provider charts), charges,
     payments (scatter points).
     """
-    rows = view.apply(charge_records(spark, data_dir))
     rate = no_nan("rate")
     prepared = rows.select(
         "definition", "classification", "state", "provider",
@@ -288,10 +292,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, view: FilterSet = PNEU
     gid = F.col("gid")
     is_volume, is_summary = gid == 0b01111, gid == 0b00111
     is_state, is_provider, is_bins = gid == 0b11011, gid == 0b11101, gid == 0b11110
-    chart = (F.when(is_volume, "volume").when(is_summary, "reimbursement")
-             .when(is_state, "mean_charges_by_state").when(is_provider, "top_providers")
-             .when(is_bins, "rate_histogram"))
-    key = (F.when(is_volume, F.col("definition")).when(is_summary, F.col("classification"))
+    chart = (F.when(is_volume, "volume").when(is_summary, "reimbursement").when(is_state, "area")
+             .when(is_provider, "providers").when(is_bins, "histogram"))
+    key = (F.when(is_volume, F.col("definition")).when(is_summary & F.col("definition").isNotNull(), F.col("classification"))
            .when(is_state, F.col("state")).when(is_provider, F.col("provider"))
            .when(is_bins & F.col("rate_bin").isNotNull(), F.lit("All")))
     key2 = (F.when(is_summary, F.col("definition"))
@@ -299,35 +302,109 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, view: FilterSet = PNEU
     value = (F.when(is_volume | is_provider, F.col("discharges").cast("double"))
              .when(is_summary, F.col("avg_rate")).when(is_state, F.col("avg_charges"))
              .when(is_bins, F.col("n").cast("double")))
-    labelled = grouped.select(
+    labelled = cut_lineage(grouped.select(
         chart.alias("chart"), key.alias("key"), key2.alias("key2"), value.alias("value"),
         F.when(is_summary, F.col("avg_charges")).alias("avg_charges"),
         F.when(is_summary, F.col("avg_payments")).alias("avg_payments"),
-        F.when(is_summary, F.col("avg_charges") - F.col("avg_payments")).alias("gap"))
-    labelled = labelled.where(F.col("key").isNotNull() & (~is_summary_key_missing()))
-    order = Window.partitionBy("chart").orderBy(
-        F.when(F.col("chart") == "reimbursement", round9("value")).desc_nulls_last(),
-        F.when(F.col("chart") == "top_providers", F.col("value")).desc_nulls_last(),
-        F.when(F.col("chart") == "reimbursement", F.col("key2")).asc(), F.asc("key"))
-    ranked = labelled.withColumn("rank", F.when(F.col("chart").isin("reimbursement", "top_providers"),
-                                                F.row_number().over(order)).cast("int"))
-    charts = ranked.where((F.col("chart") != "top_providers") | (F.col("rank") <= top_n))
+        F.when(is_summary, F.col("avg_charges") - F.col("avg_payments")).alias("gap")).where(F.col("key").isNotNull()))
+    summary = rank_small(labelled.where("chart = 'reimbursement'"),
+                         [F.desc_nulls_last(round9("value")), F.asc("key2"), F.asc("key")])
+    largest = [F.desc("value"), F.asc("key")]
+    providers = rank_small(labelled.where("chart = 'providers'").orderBy(*largest).limit(top_n), largest)
     scatter = filters.scatter_points(rows, classes).select(
         F.lit("scatter").alias("chart"), F.col("series").alias("key"), F.col("provider").alias("key2"),
         "charges", "payments")
-    out = charts.unionByName(scatter, allowMissingColumns=True)
+    out = labelled.where(~F.col("chart").isin("reimbursement", "providers"))
+    for part in (summary, providers, scatter):
+        out = out.unionByName(part, allowMissingColumns=True)
     return out.select("chart", "key", "key2", "value", "avg_charges", "avg_payments", "gap", "rank",
                       "charges", "payments")
 
 
-def is_summary_key_missing():
-    """Reimbursement rows need both a class and a definition."""
-    return (F.col("chart") == "reimbursement") & F.col("key2").isNull()
+def _charts_sql(rows: str) -> str:
+    means = ", ".join(f"avg(CASE WHEN NOT isnan({c}) THEN {c} END) AS {c}" for c in ("rate", "charges", "payments"))
+    blank = "CAST(NULL AS DOUBLE) AS {}"
+    rest = ", ".join(blank.format(c) for c in ("avg_charges", "avg_payments", "gap"))
+    points = ", ".join(blank.format(c) for c in ("charges", "payments"))
+    return f"""
+WITH r AS ({rows}),
+s AS (SELECT classification, definition, {means} FROM r
+      WHERE classification IS NOT NULL AND definition IS NOT NULL GROUP BY classification, definition),
+p AS (SELECT provider, coalesce(sum(discharges), 0) AS total FROM r WHERE provider IS NOT NULL GROUP BY provider)
+SELECT 'volume' AS chart, definition AS key, CAST(NULL AS VARCHAR) AS key2,
+       CAST(coalesce(sum(discharges), 0) AS DOUBLE) AS value, {rest}, CAST(NULL AS INTEGER) AS rank, {points}
+FROM r WHERE definition IS NOT NULL GROUP BY definition
+UNION ALL
+SELECT 'reimbursement', classification, definition, rate, charges, payments, charges - payments,
+       row_number() OVER (ORDER BY round(rate, 9) DESC NULLS LAST, definition, classification), NULL, NULL FROM s
+UNION ALL
+SELECT 'area', state, NULL, avg(CASE WHEN NOT isnan(charges) THEN charges END), NULL, NULL, NULL, NULL, NULL, NULL
+FROM r WHERE state IS NOT NULL GROUP BY state
+UNION ALL
+SELECT 'scatter', 'All', provider, NULL, NULL, NULL, NULL, NULL, charges, payments FROM r
+WHERE charges IS NOT NULL AND NOT isnan(charges) AND payments IS NOT NULL AND NOT isnan(payments)
+UNION ALL
+SELECT 'providers', provider, NULL, total, NULL, NULL, NULL, n, NULL, NULL
+FROM (SELECT *, row_number() OVER (ORDER BY total DESC, provider) AS n FROM p) WHERE n <= 10
+UNION ALL
+SELECT 'histogram', 'All', CAST(bin AS VARCHAR), count(*), NULL, NULL, NULL, NULL, NULL, NULL
+FROM (SELECT CAST(floor(round(rate / 0.1::DOUBLE, 9)) AS BIGINT) AS bin FROM r WHERE rate IS NOT NULL AND NOT isnan(rate))
+GROUP BY bin
+"""
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, view: FilterSet = PNEUMONIA_VIEW,
+                      classes=SCATTER_CLASSES, top_n: int = 10) -> DataFrame:
+    """The six dashboard charts for one filter set."""
+    return chart_rows(view.apply(charge_records(spark, data_dir)), classes, top_n)
+
+
+def dashboard_refresh_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six dashboard charts over all definitions of medium volume, every class in one scatter."""
+    return dashboard_refresh(spark, data_dir, MEDIUM_VOLUME_VIEW, classes=())
+
 
+DASHBOARD_REFRESH_ROWS_SQL = _charts_sql("""
+SELECT * FROM charge_records WHERE discharges >= 20 AND discharges <= 200 AND rate >= 0.25 AND NOT isnan(rate)""")
 
-def _window(order):
-    # Used only on the handful of aggregated chart rows.
-    return Window.orderBy(*order)
+
+def refresh_current_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six dashboard charts over the current version of every record, with repaired rates.
+
+    Corrected records count once.  The current table is written first and the charts read it.
+    """
+    repaired = repair_ratio(charge_records(spark, data_dir)).drop("rate_derived")
+    root = run_folder(spark, "current-repaired-charges")
+    versioned.commit_version(spark, root, 0, latest_versions(repaired))
+    return chart_rows(versioned.read_latest(spark, root))
+
+
+REFRESH_CURRENT_DASHBOARD_SQL = _charts_sql("""
+SELECT * REPLACE (CASE WHEN NOT derive THEN rate WHEN charges <> 0 AND NOT isnan(charges) AND NOT isnan(payments)
+                       THEN payments / charges END AS rate)
+FROM (SELECT *, bool_or(rate IS NULL OR isnan(rate)) OVER (PARTITION BY upload_id) AS derive FROM charge_records)
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) = 1""")
+
+
+def reimbursement_summary_by_sort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.means_by_sort(charge_records(spark, data_dir))
+
+
+REIMBURSEMENT_SUMMARY_BY_SORT_SQL = """
+WITH r AS (SELECT classification, definition, CASE WHEN NOT isnan(rate) THEN rate END AS rate,
+                  CASE WHEN NOT isnan(charges) THEN charges END AS charges,
+                  CASE WHEN NOT isnan(payments) THEN payments END AS payments
+           FROM charge_records WHERE definition IS NOT NULL),
+g AS (SELECT 'summary' AS report, classification, definition, avg(rate) AS r, avg(charges) AS c, avg(payments) AS p
+      FROM r WHERE classification IS NOT NULL GROUP BY classification, definition
+      UNION ALL SELECT 'ranking', NULL, definition, avg(rate), avg(charges), avg(payments) FROM r GROUP BY definition),
+v AS (SELECT *, 'charges' AS sort, c AS value FROM g UNION ALL SELECT *, 'payments', p FROM g
+      UNION ALL SELECT *, 'gap', c - p FROM g UNION ALL SELECT *, 'alpha', r FROM g)
+SELECT report, sort, CAST(row_number() OVER (
+         PARTITION BY report, sort ORDER BY CASE WHEN sort <> 'alpha' THEN round(value, 6) END DESC NULLS LAST,
+         definition, classification) AS INTEGER) AS rank, classification, definition, value
+FROM v
+"""
 
 
 ANOVA_CHARGES_BY_STATE_SQL = """

@@ -4,14 +4,19 @@ volume classifiers, anomaly scores, scoring with stored models and model export.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.models import anomaly, clustering, pricing, search, store, volume
 from carelens.models.preparation import fit_numbers, spread
+from carelens.operators import labels, metrics
+from carelens.plans.ingest import ingest_uploads
+from carelens.schema import ID_COLUMNS
 from carelens.session import cut_lineage, run_folder
 from carelens.sources.tables import charge_records
 
@@ -113,9 +118,9 @@ def fit_anomaly_model(spark: SparkSession, df: DataFrame, contamination: float =
     return numbers, forest, float(cut), scored
 
 
-def flag(scored: DataFrame, cut: float) -> DataFrame:
+def flag(scored: DataFrame, cut: float, keep=KEEP) -> DataFrame:
     s = F.col("raw_score") - F.lit(cut)
-    return scored.select(*KEEP, s.alias("anomaly_score"),
+    return scored.select(*keep, s.alias("anomaly_score"),
                          F.when(s < 0, F.lit(-1)).otherwise(F.lit(1)).cast("int").alias("is_anomaly"))
 
 
@@ -139,9 +144,9 @@ def load_anomaly_model(spark: SparkSession, folder: str):
     return numbers, forest, cut
 
 
-def score_with_anomaly_model(df: DataFrame, numbers: PipelineModel, forest, cut: float) -> DataFrame:
-    z = numbers.transform(df).select(*KEEP, *Z_FEATURES)
-    return flag(anomaly.score_frame(z, forest), cut)
+def score_with_anomaly_model(df: DataFrame, numbers: PipelineModel, forest, cut: float, keep=KEEP) -> DataFrame:
+    z = numbers.transform(df).select(*keep, *Z_FEATURES)
+    return flag(anomaly.score_frame(z, forest), cut, keep)
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,30 +157,130 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag(scored, cut)
 
 
-def _run_search(spark: SparkSession, data_dir: str, target: str, classification: bool,
-                name: str, max_models: int = 10, max_secs: float = 300.0) -> DataFrame:
+def run_search(spark: SparkSession, data_dir: str, df: DataFrame, target: str, kind: str, name: str, **options) -> DataFrame:
+    """Search models for ``target`` and return their leaderboard.
+
+    Out-of-fold predictions of every candidate are written, and the leader becomes the saved
+    ``{name}_leader`` with the names of its classes.
+    """
     prepared = store.find(spark, data_dir, f"predictors_{target}")
     predictors = store.read_json(spark, os.path.join(prepared, "predictors.json")) if prepared else None
-    result = search.auto_train(charge_records(spark, data_dir), target, classification=classification,
-                               max_models=max_models, max_secs=max_secs, predictors=predictors)
+    result = search.auto_train(df, target, kind=kind, predictors=predictors, **options)
     folder = run_folder(spark, name)
     for model_id, oof in result.out_of_fold.items():
         oof.write.parquet(os.path.join(folder, "out_of_fold", model_id))
+
+    def save(path: str) -> None:
+        result.leader.write().save(os.path.join(path, "model"))
+        store.write_json(spark, os.path.join(path, "classes.json"), result.classes)
+
     if result.leader is not None:
-        store.publish(spark, data_dir, f"{name}_leader",
-                      lambda path: result.leader.write().save(os.path.join(path, "model")))
+        store.publish(spark, data_dir, f"{name}_leader", save)
     return result.leaderboard
 
 
 def auto_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model search for payments (a number): leaderboard by cross-validated deviance."""
-    return _run_search(spark, data_dir, "payments", False, "auto_train")
+    return run_search(spark, data_dir, charge_records(spark, data_dir), "payments", "number", "auto_train")
 
 
 def auto_train_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model search for the medical classification (a category): leaderboard by mean
     per-class error."""
-    return _run_search(spark, data_dir, "classification", True, "auto_train_classes")
+    return run_search(spark, data_dir, charge_records(spark, data_dir), "classification", "classes", "auto_train_classes")
+
+
+def auto_train_volume(spark: SparkSession, data_dir: str, metric: str = "logloss") -> DataFrame:
+    """Model search for high-volume definitions, those with over 3 % of all discharges.
+
+    The columns that name the definition would give the label away and are no predictors.
+    """
+    df = charge_records(spark, data_dir)
+    labelled = labels.group_volume_label(df, "definition", volume.share_of_discharges(df, 3))
+    return run_search(spark, data_dir, labelled, "is_high_volume", "two classes", "auto_train_volume", metric=metric,
+                       ignored=(*ID_COLUMNS, "definition", "drg_code"))
+
+
+def price_target_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout quality of a price forest for each of payments, charges and rate.
+
+    The ten most important features of each are saved beside it, in the folder that ``store.find``
+    names for ``price_target_models``.
+    """
+    rows, features = [], []
+    for target in pricing.FEATURES:
+        fitted = pricing.fit_price_forest(charge_records(spark, data_dir), target=target)
+        rows.append((target, *[fitted.metrics[m] for m in ("r2", "mae", "mae_units", "n_train", "n_test")]))
+        features += [(target, *found) for found in pricing.top_features(fitted.forest, fitted.feature_names, 10)]
+    important = spark.createDataFrame(features, "target string, rank int, feature string, weight double")
+    store.publish(spark, data_dir, "price_target_models",
+                  lambda folder: important.write.parquet(os.path.join(folder, "top_features")))
+    return spark.createDataFrame(rows, "target string, r2 double, mae double, mae_units double, n_train bigint, n_test bigint")
+
+
+def volume_models_at_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the volume models on definitions with over 3 % of all discharges.
+
+    Their strongest features are saved beside, in the folder that ``store.find`` names for
+    ``volume_models_at_threshold``.
+    """
+    df = charge_records(spark, data_dir)
+    threshold = volume.share_of_discharges(df, 3)
+    compared, strongest = volume.compare_volume_models(df, threshold)
+    store.publish(spark, data_dir, "volume_models_at_threshold",
+                  lambda folder: strongest.write.parquet(os.path.join(folder, "top_features")))
+    return compared.select("model", F.lit(threshold).cast("bigint").alias("threshold"),
+                           "tp", "tn", "fp", "fn", "accuracy", "precision", "recall", "f1")
+
+
+def score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected payments and anomaly scores of all uploaded rows, by the saved models."""
+    rows = ingest_uploads(spark, data_dir)
+    price = pricing.price_forest_for(spark, data_dir, charge_records(spark, data_dir))
+    numbers, forest, cut = load_anomaly_model(spark, stored_anomaly_model(spark, data_dir))
+    keys = ("upload_id", "row_no", "payments")
+    estimated = price.model.transform(rows).select(
+        *keys, *rows.drop(*keys).columns, (F.col("prediction") * price.target_sd + price.target_mean).alias("estimate"))
+    return score_with_anomaly_model(estimated, numbers, forest, cut, keep=(*keys, "estimate"))
+
+
+def stored_class_leader(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, list[str]]:
+    """The saved leader of the classification search and its classes (searched for if absent)."""
+    if not store.find(spark, data_dir, "auto_train_classes_leader"):
+        auto_train_classes(spark, data_dir)
+    found = store.find(spark, data_dir, "auto_train_classes_leader")
+    return PipelineModel.load(os.path.join(found, "model")), store.read_json(spark, os.path.join(found, "classes.json"))
+
+
+def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the saved price, volume and classification models on all labelled rows.
+
+    One row per model and metric; classifiers also have a count for each pair of actual and
+    predicted class.
+    """
+    df = charge_records(spark, data_dir)
+    price = pricing.price_forest_for(spark, data_dir, df).model.transform(df).select(
+        F.lit("price").alias("model"), F.col("z_payments").alias("actual"), F.col("prediction").alias("estimate"))
+    parts = [metrics.metric_rows(metrics.regression_metrics(price, ["model"]), "regression", ("r2", "mae", "rmse", "deviance"))]
+
+    logistic = PipelineModel.load(os.path.join(stored_volume_logistic(spark, data_dir), "model"))
+    high = cut_lineage(volume.score(logistic, labels.group_volume_label(df, "definition"), keep=["is_high_volume"]).select(
+        F.lit("volume").alias("model"), F.col("is_high_volume").alias("label"), F.col("p1").alias("score"),
+        F.col("prediction").alias("predicted")))
+    board = metrics.leaderboard(high, "model").withColumn("gini", 2 * F.col("auc") - 1)
+    parts += [metrics.metric_rows(board, "binomial", ("auc", "gini", "logloss", "mean_per_class_error")),
+              metrics.class_counts(high, "volume", "binomial", ["0", "1"])]
+
+    leader, classes = stored_class_leader(spark, data_dir)
+    known = F.array(*[F.lit(c) for c in classes])
+    at = F.array_position(known, F.col("classification")).cast("int")
+    sorted_rows = cut_lineage(leader.transform(df.where(F.col("classification").isNotNull()).withColumn("_at", at).where("_at > 0")).select(
+        F.lit("class").alias("model"), F.col("classification").alias("label"),
+        F.element_at(known, F.col("prediction").cast("int") + 1).alias("predicted"),
+        F.element_at(vector_to_array("probability"), F.col("_at")).alias("p_true")))
+    parts += [metrics.metric_rows(metrics.multiclass_metrics(sorted_rows, "model"), "multinomial", ("logloss", "mean_per_class_error")),
+              metrics.class_counts(sorted_rows, "class", "multinomial", classes)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,39 +165,29 @@ LEFT JOIN t ON t.state = s.state
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole profile as one long-form table: section, column, key, key2, stat, value.
 
-    Every section reads the same narrow projection (column pruning keeps each Parquet
-    scan to the profiled columns); sections share exchanges where their plans coincide.
+    ``stat`` names a statistic of the section's own query; keys that a section lacks are empty.
     """
-    df = charge_records(spark, data_dir).select(
-        *VALUE_COUNT_CATEGORIES, *PROFILED_MEASURES)
-    full = charge_records(spark, data_dir)
-
-    def rows(section: str, frame: DataFrame, column: str, key, key2, stats: dict) -> DataFrame:
-        structs = [F.struct(F.lit(s).alias("stat"), F.col(c).cast("double").alias("value"))
-                   for s, c in stats.items()]
-        return frame.select(
-            F.lit(section).alias("section"), F.col(column).cast("string").alias("column") if column else F.lit(None).cast("string").alias("column"),
-            (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("key"),
-            (F.col(key2).cast("string") if key2 else F.lit(None).cast("string")).alias("key2"),
-            F.explode(F.array(*structs)).alias("_s")).select("section", "column", "key", "key2", "_s.*")
+    df = charge_records(spark, data_dir)
 
+    def rows(section: str, frame: DataFrame, stats, column="column", key=None, key2=None) -> DataFrame:
+        texts = [(F.col(c).cast("string") if c else F.lit("")).alias(name)
+                 for name, c in (("column", column), ("key", key), ("key2", key2))]
+        found = F.explode(F.array(*[F.struct(F.lit(s).alias("stat"), F.col(s).cast("double").alias("value")) for s in stats]))
+        return frame.select(F.lit(section).alias("section"), *texts, found.alias("_s")).select(
+            "section", "column", "key", "key2", "_s.*")
+
+    crosstab = profile.crosstab(df, "classification", "state").withColumn("column", F.lit("classification"))
+    shares = profile.category_shares(df, "state", "classification").withColumn("column", F.lit("classification"))
     parts = [
-        rows("missing_values", profile.missing_values(full), "column", None, None,
-             {"missing_count": "missing_count", "missing_pct": "missing_pct"}),
-        rows("box_stats", profile.box_stats(df, PROFILED_MEASURES), "column", None, None,
-             {s: s for s in ("q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")}),
-        rows("histogram", profile.column_histograms(df, MEASURES), "column", "bin", None,
-             {"lo": "lo", "hi": "hi", "n": "n"}),
-        rows("correlation", profile.correlation_matrix(df, PROFILED_MEASURES), "x", "y", None,
-             {"corr": "corr"}),
-        rows("value_counts", profile.value_counts(df, VALUE_COUNT_CATEGORIES), "column", "category", None,
-             {"n": "n"}),
-        rows("crosstab", profile.crosstab(df, "classification", "state"), None, "row_value", "col_value",
-             {"n": "n"}),
-        rows("shares", profile.category_shares(df, "state", "classification"), None, "state", "classification",
-             {"share": "share"}),
+        rows("missing", profile.missing_values(df), ["missing_count", "missing_pct"]),
+        rows("box", profile.box_stats(df, PROFILED_MEASURES), ["q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers"]),
+        rows("histogram", profile.column_histograms(df, MEASURES), ["lo", "hi", "n"], key="bin"),
+        rows("correlation", profile.correlation_matrix(df, PROFILED_MEASURES), ["corr"], column="x", key="y"),
+        rows("count", profile.value_counts(df, VALUE_COUNT_CATEGORIES), ["n"], key="category"),
+        rows("crosstab", crosstab, ["n"], key="row_value", key2="col_value"),
+        rows("share", shares, ["share"], key="classification", key2="state"),
     ]
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out

@@ -24,6 +24,9 @@ CASES = [
     ("rate_histogram_by_class", dashboard.RATE_HISTOGRAM_BY_CLASS_SQL),
     ("top_providers", dashboard.TOP_PROVIDERS_SQL),
     ("definition_ranking", dashboard.DEFINITION_RANKING_SQL),
+    ("reimbursement_summary_by_sort", dashboard.REIMBURSEMENT_SUMMARY_BY_SORT_SQL),
+    ("dashboard_refresh_rows", dashboard.DASHBOARD_REFRESH_ROWS_SQL),
+    ("refresh_current_dashboard", dashboard.REFRESH_CURRENT_DASHBOARD_SQL),
 ]
 
 
@@ -45,16 +48,15 @@ def test_dashboard_refresh_agrees_with_each_chart(spark, data_dir):
     got = out[out.chart == "reimbursement"].sort_values("rank")
     assert list(rs.definition) == list(got.key2) and list(rs.classification) == list(got.key)
     tp = summaries.provider_ranking(rows, 10).toPandas()
-    g2 = out[out.chart == "top_providers"].sort_values("rank")
+    g2 = out[out.chart == "providers"].sort_values("rank")
     assert list(tp.label) == list(g2.key) and list(tp.discharges) == list(g2.value.astype(int))
     vol = summaries.volume_by(rows, "definition").toPandas().set_index("label").discharges
     g3 = out[out.chart == "volume"].set_index("key").value
     assert (vol.sort_index() == g3.sort_index().astype(int)).all()
     hist = summaries.rate_histogram(rows).toPandas()
-    assert len(hist) == (out.chart == "rate_histogram").sum()
+    assert len(hist) == (out.chart == "histogram").sum()
     assert len(filters.scatter_points(rows, classes).toPandas()) == (out.chart == "scatter").sum()
-    assert set(out.chart) == {"volume", "reimbursement", "mean_charges_by_state", "top_providers",
-                              "rate_histogram", "scatter"}
+    assert set(out.chart) == {"volume", "reimbursement", "area", "providers", "histogram", "scatter"}
 
 
 def test_anova_matches_sql_and_closed_form(spark, data_dir):

@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from carelens.models import clustering, pricing, search, store, volume
-from carelens.plans import features, modeling
+from carelens.plans import features, ingest, modeling
 from carelens.sources.tables import charge_records
 from sql_check import duckdb_result
 
@@ -163,7 +163,7 @@ def test_prepare_target_saves_predictors(spark, tiny_dir):
 
 
 def test_auto_train_classes_small_budget(spark, tiny_dir):
-    res = search.auto_train(charge_records(spark, tiny_dir), "classification", classification=True, max_models=2,
+    res = search.auto_train(charge_records(spark, tiny_dir), "classification", kind="classes", max_models=2,
                             max_secs=600)
     board = res.leaderboard.toPandas().sort_values("rank")
     k = duckdb_result(tiny_dir, "SELECT count(DISTINCT classification) AS k FROM charge_records").k[0]
@@ -180,3 +180,53 @@ def test_cluster_profile_matches_assignments(spark, tiny_dir):
         assert prof.loc[c, "n"] == len(g)
         for col in ("charges", "rate", "discharges"):
             assert math.isclose(prof.loc[c, f"mean_{col}"], g[col].astype(float).mean(), rel_tol=1e-9)
+
+
+def test_volume_models_share_a_split(spark, tiny_dir):
+    got = modeling.volume_models_at_threshold(spark, tiny_dir).toPandas().set_index("model")
+    assert set(got.index) == {"tree", "logistic", "svm"}
+    total = charge_records(spark, tiny_dir).agg(F.sum("discharges")).first()[0]
+    assert set(got.threshold) == {math.floor(3 * total / 100)}
+    positives, negatives = got.tp + got.fn, got.tn + got.fp
+    assert positives.nunique() == negatives.nunique() == 1
+    assert (got.accuracy >= max(positives.iloc[0], negatives.iloc[0]) / (positives + negatives) - 0.02).all()
+    saved = spark.read.parquet(store.find(spark, tiny_dir, "volume_models_at_threshold") + "/top_features")
+    assert {r["model"]: r["count"] for r in saved.groupBy("model").count().collect()} == {m: 10 for m in got.index}
+
+
+def test_search_for_two_classes_ranks_by_the_chosen_metric(spark, tiny_dir):
+    df = charge_records(spark, tiny_dir).withColumn("high", (F.col("discharges") > 60).cast("int"))
+    res = search.auto_train(df, "high", kind="two classes", max_models=2, max_secs=600, metric="logloss",
+                            predictors=["charges", "payments", "state"])
+    board = res.leaderboard.toPandas().sort_values("rank")
+    assert list(board.logloss) == sorted(board.logloss)
+    assert np.allclose(board.rmse ** 2, board.mse)
+    assert res.classes == ["0", "1"]
+    q = df.where("high is not null").agg(F.avg("high")).first()[0]
+    assert board.logloss.iloc[0] < -q * math.log(q) - (1 - q) * math.log(1 - q)
+
+
+def test_uploaded_rows_are_scored_by_saved_models(spark, tiny_dir):
+    got = modeling.score_uploads(spark, tiny_dir).toPandas()
+    rows = ingest.ingest_uploads(spark, tiny_dir).toPandas()
+    assert sorted(zip(got.upload_id, got.row_no)) == sorted(zip(rows.upload_id, rows.row_no))
+    assert got[["estimate", "anomaly_score"]].notna().all().all()
+    assert ((got.anomaly_score < 0) == (got.is_anomaly == -1)).all()
+    known = got.merge(rows[["upload_id", "row_no", "charges"]], on=["upload_id", "row_no"]).dropna()
+    assert known.estimate.corr(known.payments) >= 0.7
+    assert abs(known.estimate.median() / known.payments.median() - 1) <= 0.25
+
+
+def test_saved_models_are_measured(spark, tiny_dir):
+    df = charge_records(spark, tiny_dir)
+    modeling.run_search(spark, tiny_dir, df, "classification", "classes", "auto_train_classes", max_models=1)
+    got = modeling.evaluate_models(spark, tiny_dir).toPandas()
+    assert not got.duplicated(["model", "metric", "actual", "predicted"]).any()
+    value = got[got.metric != "count"].set_index(["model", "metric"]).value
+    assert value["price", "r2"] >= 0.6
+    assert value["price", "rmse"] == pytest.approx(math.sqrt(value["price", "deviance"]))
+    for model, rows in (("volume", df.count()), ("class", df.where("classification is not null").count())):
+        counts = got[(got.model == model) & (got.metric == "count")].pivot(index="actual", columns="predicted", values="value")
+        assert counts.to_numpy().sum() == rows
+        right = np.diag(counts.loc[:, counts.index]) / counts.sum(axis=1)
+        assert value[model, "mean_per_class_error"] == pytest.approx((1 - right).mean())

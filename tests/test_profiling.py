@@ -96,7 +96,23 @@ def test_correlation_matrix_against_pandas(spark, data_dir):
         assert math.isclose(r.corr, expect, rel_tol=1e-7, abs_tol=1e-9), (r.x, r.y)
 
 
-def test_profile_report_runs(spark, tiny_dir):
+def test_profile_report_agrees_with_each_query(spark, tiny_dir):
     out = profiling.profile_report(spark, tiny_dir).toPandas()
-    assert set(out.section) == {"missing_values", "box_stats", "histogram", "correlation",
-                                "value_counts", "crosstab", "shares"}
+    sections = {
+        "missing": (profiling.MISSING_VALUES_SQL, "column", None, None, ["missing_count", "missing_pct"]),
+        "box": (profiling.BOX_STATS_SQL, "column", None, None, ["q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers"]),
+        "histogram": (profiling.COLUMN_HISTOGRAMS_SQL, "column", "bin", None, ["lo", "hi", "n"]),
+        "count": (profiling.VALUE_COUNTS_SQL, "column", "category", None, ["n"]),
+        "crosstab": (profiling.CROSSTAB_CLASS_STATE_SQL, None, "row_value", "col_value", ["n"]),
+        "share": (profiling.CATEGORY_SHARES_SQL, None, "classification", "state", ["share"]),
+    }
+    assert set(out.section) == {*sections, "correlation"}
+    assert not out.duplicated(["section", "column", "key", "key2", "stat"]).any()
+    for section, (sql, column, key, key2, stats) in sections.items():
+        got = out[out.section == section].set_index(["column", "key", "key2", "stat"]).value
+        want = duckdb_result(tiny_dir, sql)
+        assert len(got) == len(want) * len(stats)
+        for row in want.to_dict("records"):
+            at = (row[column] if column else "classification", str(row[key]) if key else "", row[key2] if key2 else "")
+            for stat in stats:
+                assert got[(*at, stat)] == pytest.approx(row[stat], rel=1e-7, nan_ok=True)
