@@ -111,7 +111,7 @@ def _links_of(percent: int):
 
 def _links(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """(a, b) trees over all sets of each family that are similar enough."""
-    members = sets.join(families.withColumnRenamed("node", "doc_id"), "doc_id")
+    members = sets.join(small_or_joined(families.withColumnRenamed("node", "doc_id")), "doc_id")
     bases = members.where("doc_id = component").select(
         "component", F.col("shingles").alias("base"), F.col("n").alias("base_n"))
     counts = families.groupBy("component").agg(F.count("*").alias("members"))
@@ -145,7 +145,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     possible = cut_lineage(_possible(table, sets, percent).select(F.col("first_id").alias("doc_id"), "mark1", "mark2"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(
         small_or_joined(possible.select("doc_id")), "doc_id", "left_semi")
-    whole = cut_lineage(shingle_table(texts, width, 1.0).join(possible, ["doc_id", "mark1", "mark2"], "left_semi")
+    whole = cut_lineage(shingle_table(texts, width, 1.0).join(small_or_joined(possible), ["doc_id", "mark1", "mark2"], "left_semi")
                         .dropDuplicates(["doc_id"]))
     links = _links(whole, _families(whole, percent), percent)
     found = connected_components(links).withColumnRenamed("node", "first_id")
