@@ -68,6 +68,10 @@ OPENINGS = ("this work is licensed under", "this project is licensed under", "th
 SPELLINGS = (("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"), ("copyright owner", "copyright holder"),
              ("merchantibility", "merchantability"), ("favour", "favor"), ("and or", "or"), ("noncommercial", "non commercial"),
              ("v2 0", "version 2 0"), ("v3 0", "version 3 0"))
+# What follows the word copyright within licence texts; anything else after it at the start of a line is a holder or year.
+NO_HOLDER = ("also", "and", "are", "disclaimer", "doctrines", "for", "holders?", "if", "including", "interest", "laws?", "license", "licence", "like",
+             "line", "more", "notices?", "on", "or", "owners?", "ownership", "patent", "permission", "resulting", "statement", "the software", "then",
+             "those", "treaty")
 
 
 # Every known text holds one of these, so passages without them need no digest.
@@ -79,9 +83,10 @@ def _marked(text: Column) -> Column:
 
 
 def _words(line: Column) -> Column:
-    """The words of one lower-case line; nothing for a copyright line."""
+    """The words of one lower-case line; nothing for a statement of who holds the copyright."""
     plain = F.regexp_replace(line, r"[^\p{L}\p{N}©&]+", " ")
-    plain = F.regexp_replace(plain, "^ ?(?:copyright|c copyright|c [0-9]{4}|©|all rights reserved).*$", "")
+    holder = "(?:c )?copyright (?!(?:" + "|".join(NO_HOLDER) + ")(?: |$)|$)"
+    plain = F.regexp_replace(plain, f"^ ?(?:{holder}|c [0-9]{{4}}|©|all rights reserved).*$", "")
     return F.regexp_replace(F.replace(plain, F.lit("&"), F.lit(" and ")), "^ ?https? (?:www )?", " ")
 
 

@@ -22,6 +22,13 @@ def test_licenses_in_any_spelling(spark):
     assert all(any(mark in t.lower() for mark in licenses.MARKS) for t in licenses.TEXTS.values())
 
 
+def test_licence_line_that_begins_with_copyright(spark):
+    # The holder is made up for the test.
+    isc = "ISC License\n\nCopyright Example Ltd\n\n" + licenses.TEXTS["ISC"].replace("above copyright notice", "above\ncopyright notice")
+    found = licenses.find_licenses(spark.createDataFrame([(1, isc)], "doc_id long, text string")).collect()
+    assert ("text", "ISC") in {(r.scope, r.license) for r in found}
+
+
 def plain_shingles(text):
     words = re.findall(r"[^\W_]+", (text or "").lower())
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
