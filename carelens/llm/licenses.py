@@ -7,6 +7,8 @@ single lines are looked up in the table of known digests.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ NAMES = {
     "CC-BY-ND-4.0": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
 }
 
-# Licences that are short enough to be copied whole.
+# Short licences and notices; the full texts of longer ones are files in license_texts.
 TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
@@ -61,13 +63,25 @@ WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the
 permissions and limitations under the License.""",
 }
 
+# Where a text's preface ends and where what follows its terms begins; many copies lack either.
+PREFACE_ENDS = ("\nCreative Commons Attribution", "\nStatement of Purpose")
+TERMS_END = ("END OF TERMS AND CONDITIONS", "Exhibit A - Source Code Form License Notice", "\n=====")
+
 # Ways to open a notice; all count as the last one.
 OPENINGS = ("this work is licensed under", "this project is licensed under", "this software is licensed under", "this file is part of and licensed under",
             "released under", "distributed under", "available under", "published under", "spdx license identifier", "license", "licensed under")
 # Spelling variants and what they become.
 SPELLINGS = (("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"), ("copyright owner", "copyright holder"),
              ("merchantibility", "merchantability"), ("favour", "favor"), ("and or", "or"), ("noncommercial", "non commercial"),
-             ("v2 0", "version 2 0"), ("v3 0", "version 3 0"))
+             ("v2 0", "version 2 0"), ("v3 0", "version 3 0"), (" http ", " "), (" https ", " "), (" www ", " "))
+# Parts that differ between copies of one licence, and what they become: numbers of conditions, names of holders, addresses.
+FILLED_IN = (
+    (" (?:[0-9a-c]|i{1,3}) (redistributions (?:of source|in binary)|neither the name of) ", " $1 "),
+    (" neither the name of .{1,200}? nor the names of (?:its )?contributors ", " neither the name of the holder nor the names of contributors "),
+    (" software is provided by .{1,200}? as is and any express ", " software is provided by the holder as is and any express "),
+    (" in no event shall .{1,200}? be liable for any direct ", " in no event shall the holder be liable for any direct "),
+    (" (?:51 franklin|59 temple|675 mass) .{1,60}? usa ", " "),
+    (" if not (?:write to the free software foundation inc|see gnu org licenses) ", " if not "))
 # What follows the word copyright within licence texts; anything else after it at the start of a line is a holder or year.
 NO_HOLDER = ("also", "and", "are", "disclaimer", "doctrines", "for", "holders?", "if", "including", "interest", "laws?", "license", "licence", "like",
              "line", "more", "notices?", "on", "or", "owners?", "ownership", "patent", "permission", "resulting", "statement", "the software", "then",
@@ -75,7 +89,7 @@ NO_HOLDER = ("also", "and", "are", "disclaimer", "doctrines", "for", "holders?",
 
 
 # Every known text holds one of these, so passages without them need no digest.
-MARKS = ("licen", "permission", "under")
+MARKS = ("licen", "permission", "under", "redistributions of source")
 
 
 def _marked(text: Column) -> Column:
@@ -87,14 +101,16 @@ def _words(line: Column) -> Column:
     plain = F.regexp_replace(line, r"[^\p{L}\p{N}©&]+", " ")
     holder = "(?:c )?copyright (?!(?:" + "|".join(NO_HOLDER) + ")(?: |$)|$)"
     plain = F.regexp_replace(plain, f"^ ?(?:{holder}|c [0-9]{{4}}|©|all rights reserved).*$", "")
-    return F.regexp_replace(F.replace(plain, F.lit("&"), F.lit(" and ")), "^ ?https? (?:www )?", " ")
+    return F.replace(plain, F.lit("&"), F.lit(" and "))
 
 
 def _digest(words: Column) -> Column:
     """The digest of canonical words, with one spelling each and one way to open a notice."""
-    plain = F.concat(F.lit(" "), words, F.lit(" "))
-    for variant, usual in (("  ", " "), *SPELLINGS):
+    plain = F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), " {2,}", " ")
+    for variant, usual in SPELLINGS:
         plain = F.replace(plain, F.lit(variant), F.lit(usual))
+    for variant, usual in FILLED_IN:
+        plain = F.regexp_replace(plain, variant, usual)
     opening = "^ *(?:" + "|".join(sorted(OPENINGS, key=len, reverse=True)) + ") (?:the |a )?"
     plain = F.regexp_replace(F.trim(F.regexp_replace(plain, opening, "licensed under ")), " +", " ")
     # Never null, so that joins on it need no filter that would work it out twice.
@@ -114,9 +130,25 @@ def _passages(docs: DataFrame, *kept: str) -> DataFrame:
                         F.greatest("p.part", F.lit(0)).alias("part"), _digest(F.col("p.words")).alias("digest"))
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """(license, text) of all licences whose full text is known."""
+    folder = files("carelens.llm") / "license_texts"
+    return [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in sorted(folder.iterdir(), key=lambda f: f.name)]
+
+
+def _copies(text: str) -> set[str]:
+    """The text with and without its preface and what follows its terms."""
+    starts = {0, *[text.index(mark) for mark in PREFACE_ENDS if mark in text]}
+    ends = {len(text), *[text.rindex(mark) + len(mark) * drop for mark in TERMS_END if mark in text for drop in (0, 1)]}
+    return {text[start:end] for start in starts for end in ends}
+
+
 def known_digests(spark: SparkSession) -> DataFrame:
     """(digest, license) of all texts, their titles included, and of all notices."""
-    rows = [(f"{title}{text}", name) for name, text in TEXTS.items() for title in ("", *[f"{n}\n\n" for n in NAMES[name]])]
+    texts = [*TEXTS.items(), *full_texts()]
+    rows = [(copy, name) for name, text in texts for copy in _copies(text)]
+    # Long texts carry their titles themselves.
+    rows += [(f"{title}\n\n{text}", name) for name, text in texts if len(text) < 3000 for title in NAMES[name]]
     rows += [(f"licensed under {phrase}", name) for name, phrases in NAMES.items() for phrase in phrases]
     table = spark.createDataFrame(rows, "text string, license string")
     return _passages(table, "license").where("scope = 'text'").select("digest", "license").distinct()

@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 
 from pyspark.sql import functions as F
 
@@ -29,6 +30,33 @@ def test_licence_line_that_begins_with_copyright(spark):
     assert ("text", "ISC") in {(r.scope, r.license) for r in found}
 
 
+def test_full_licence_texts_wrapped_at_any_width(spark):
+    texts = [*licenses.TEXTS.items(), *licenses.full_texts()]
+    assert {name for name, _ in texts} == set(licenses.NAMES) - {"AGPL-3.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0"}
+
+    def wrapped(text, width):
+        # Statements such as "Copyright (c) 2020 Someone" stay on their own line.
+        parts = [p if re.search(r"copyright [(\[]", p, re.I) else textwrap.fill(p, width, initial_indent="  ", break_long_words=False) for p in text.split("\n\n")]
+        return "\n\n".join(parts)
+
+    rows = [(i * 1000 + width % 1000, wrapped(text, width)) for i, (_, text) in enumerate(texts) for width in (*range(40, 100, 3), 10**6)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("scope = 'text'").collect()
+    assert {i for i, _ in rows} - {r.doc_id for r in found} == set()
+    assert all(texts[r.doc_id // 1000][0] == r.license for r in found)
+
+
+def test_licences_as_they_are_usually_copied(spark):
+    isc, texts = licenses.TEXTS["ISC"], dict(licenses.full_texts())
+    isc = isc.replace("above copyright notice", "above\ncopyright notice")
+    bsd = texts["BSD-3-Clause"].replace("the copyright holder nor", "Example Ltd nor").replace("3. Neither", "* Neither")
+    # The holders are made up for the test.
+    rows = [(1, "ISC License\n\nCopyright Example Ltd\n\n" + isc), (2, "Copyright (c) 2020, Example Ltd\nAll rights reserved.\n\n" + bsd),
+            (3, texts["Apache-2.0"].partition("   APPENDIX")[0]), (4, texts["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+                                                                                             "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA"))]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("scope = 'text'").collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(1, "ISC"), (2, "BSD-3-Clause"), (3, "Apache-2.0"), (4, "GPL-2.0")]
+
+
 def plain_shingles(text):
     words = re.findall(r"[^\W_]+", (text or "").lower())
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
