@@ -33,6 +33,9 @@ FIRST_NAMES = (
     ("Александр", "Дмитрий", "Сергей", "Андрей", "Алексей", "Иван", "Михаил", "Николай"),
     ("Анна", "Мария", "Елена", "Ольга", "Наталья", "Екатерина", "Татьяна", "Ирина"))
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа")
+# Capitalised words that can follow a name but are no part of one.
+NO_NAMES = set("a an and as at but by for from he her his i if in is it no not of on or our she so that the their then they this to was we when "
+               "with you der die das und ist im el la los las y en le les et il elle und в и на он она не но что это".split())
 SURNAME_ENDINGS = ("ская", "ский", "ова", "ева", "ина", "ов", "ев", "ин")
 
 _CLASS_OF = {c: known for known in CLASSES for c in known}
@@ -112,9 +115,11 @@ def _address(text: str, key: bytes) -> str:
 
 
 def _name(text: str, key: bytes) -> str:
-    group = _NAME_GROUP.get(text)
+    usual = text.capitalize() if text.isupper() else text
+    group = _NAME_GROUP.get(usual)
     if group:
-        return group[exchange(group.index(text), len(group), key + group[0].encode())]
+        name = group[exchange(group.index(usual), len(group), key + group[0].encode())]
+        return name if usual == text else name.upper()
     ending = next((e for e in SURNAME_ENDINGS if text.endswith(e) and len(text) > len(e) + 1), "")
     return same_format(text[:len(text) - len(ending)], key) + ending
 
@@ -155,10 +160,16 @@ def find_personal_data(text: str) -> list[tuple[int, int, str]]:
     for m in _VALUE.finditer(text) if "=" in text or ":" in text else ():
         if _SECRET_NAME.search(text[max(0, m.start() - 30):m.start()]):
             found.append((*m.span(1), "secret"))
+    names = []
     for m in _CAPITAL.finditer(text):
         first = m[0] in _NAME_GROUP
         if (first or m[0] in TITLES) and (after := _SURNAMES.match(text, m.end())):
-            found.append((m.start() if first else after.start(1), after.end(1), "name"))
+            names.append((m.start() if first else after.start(1), after.end(1), "name"))
+    if names:
+        # Whoever is named in full once is also meant where only a part of the name stands.
+        parts = {part.lower() for start, end, _ in names for part in _CAPITAL.findall(text[start:end]) if part not in TITLES} - NO_NAMES
+        found += names
+        found += [(*m.span(), "name") for m in _CAPITAL.finditer(text) if m[0].lower() in parts and not text[m.start() - 1:m.start()].isalnum()]
     kept, end = [], 0
     for span in sorted(found, key=lambda s: (s[0], -s[1])):
         if span[0] >= end and span[1] > span[0]:
@@ -194,7 +205,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal data in all texts of ``docs`` (doc_id, text; other columns are ignored).
 
     Finds e-mail and network addresses, telephone, card, account and identity numbers, access
-    keys, passwords, and names after a title or known first name.  Returns one row per input
+    keys, passwords, names after a title or known first name, and parts of these names anywhere
+    else in the same text.  Returns one row per input
     row: doc_id, text, n_replaced and the kinds replaced in order.  Texts without such data
     come back unchanged, null texts as null.  Whoever holds ``key`` can undo the replacement.
     """
