@@ -38,6 +38,8 @@ BOILERPLATE_WORDS = set(
     "comment comments reply replies discussion disqus respond pagination pager copyright legal disclaimer search skip "
     "contentinfo complementary".split())
 CONTENT_WORDS = set("article content post entry story main body text".split())
+# The mark of a header: boilerplate on a page, but part of an article that it stands in.
+HEADER = -2
 
 
 class _Blocks(HTMLParser):
@@ -45,23 +47,23 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [("", 0, 0)]  # tag, number, place: -1 boilerplate, 1 content, 0 unknown
+        self.open = [("", 0, 0)]  # tag, number, mark: -1 boilerplate, 1 content, 0 none
         self.seen = self.hidden = self.links = 0
         self.text: list[str] = []
         self.linked = 0
         self.blocks: list[tuple[str, list, float]] = []
 
-    def _place(self, tag: str, attrs: list) -> int:
-        around = self.open[-1][2]
+    @staticmethod
+    def _mark(tag: str, attrs: list) -> int:
         if tag in ("html", "body"):
-            return around
+            return 0
         names = [w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()]
         words = {part for name in names for part in (name, name.replace("_", "-").split("-")[0])}
-        if words & BOILERPLATE_WORDS or tag in BOILERPLATE_TAGS and not (tag == "header" and around > 0):
+        if words & BOILERPLATE_WORDS:
             return -1
-        if tag in ("article", "main") or words & CONTENT_WORDS:
-            return around or 1
-        return around
+        if tag in BOILERPLATE_TAGS:
+            return -1 if tag != "header" else HEADER
+        return 1 if tag in ("article", "main") or words & CONTENT_WORDS else 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -84,7 +86,7 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         self.seen += 1
-        self.open.append((tag, self.seen, self._place(tag, attrs)))
+        self.open.append((tag, self.seen, self._mark(tag, attrs)))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
@@ -147,13 +149,53 @@ def minimum_cut(n: int, gains: list[float], ties: list[tuple[int, int, float]])
             room[edge ^ 1] += flow
 
 
-def _gain(text: str, path: list, linked: float, has_article: bool) -> float:
+def _place(path: list, trusted: set[int] = frozenset()) -> int:
+    """Where a block stands: -1 in boilerplate, 1 in content, 0 unknown.
+
+    Boilerplate stays so for all it holds, except in elements of ``trusted``: a mark of
+    boilerplate on these is ignored, and an article or main element among them is content.
+    """
+    place = 0
+    for tag, number, mark in path:
+        if mark < 0 and number not in trusted:
+            if mark != HEADER or place <= 0:
+                place = -1
+        elif mark > 0:
+            place = 1 if number in trusted else place or 1
+    return place
+
+
+def _trusted(blocks: list) -> set[int]:
+    """Elements marked as or inside boilerplate that nevertheless hold the page's own text.
+
+    These are wrappers with most of the text and next to none outside of boilerplate, such as
+    one form around the whole page, and articles longer than all text outside of boilerplate.
+    """
+    inside, wrappers, articles, total, outside = {}, set(), set(), 0.0, 0.0
+    for text, path, linked in blocks:
+        size = len(text) * (1 - linked)
+        total += size
+        if _place(path) >= 0:
+            outside += size
+            continue
+        within = False
+        for tag, number, mark in path:
+            if mark < 0:
+                within = True
+                wrappers.add(number)
+            elif within and tag in ("article", "main") and mark > 0:
+                articles.add(number)
+            if within:
+                inside[number] = inside.get(number, 0.0) + size
+    return ({n for n in wrappers if inside[n] > total / 2 and outside < inside[n] / 10}
+            | {n for n in articles if inside[n] > outside})
+
+
+def _gain(text: str, tag: str, place: int, linked: float, has_article: bool) -> float:
     """How much a block looks like content; below 0 it looks like boilerplate."""
-    place = path[-1][2]
-    if place:
-        return 12.0 * place
     gain = math.log1p(text.count(" ")) - 1.5 - 5.0 * linked + 1.0 * text.endswith((".", "!", "?", "…", "\"", "。"))
-    return gain + 1.5 * (path[-1][0] in HEADINGS) - 6.0 * has_article
+    gain += 1.5 * (tag in HEADINGS)
+    return gain + 8.0 * place if place else gain - 6.0 * has_article
 
 
 def main_text(html: str | None) -> str:
@@ -165,16 +207,17 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.flush()
     blocks = parser.blocks
-    has_article = any(path[-1][2] > 0 for _, path, _ in blocks)
-    gains = [_gain(text, path, linked, has_article) for text, path, linked in blocks]
-    # Most pages mark the article so clearly that each block's own cost outweighs all its ties.
+    trusted = _trusted(blocks)
+    places = [_place(path, trusted) for _, path, _ in blocks]
+    has_article = max(places, default=0) > 0
+    gains = [_gain(text, path[-1][0], place, linked, has_article) for (text, path, linked), place in zip(blocks, places)]
     ties, last_child = [], {}
     for i, (_, path, _) in enumerate(blocks):
         if i:
             other = blocks[i - 1][1]
             shared = sum(a == b for a, b in zip(path, other))
             apart = len(path) + len(other) - 2 * shared
-            ties.append((i - 1, i, (1.5 if path[-1][2] == other[-1][2] else 0.2) / (1 + apart / 4)))
+            ties.append((i - 1, i, (1.5 if places[i] == places[i - 1] else 0.2) / (1 + apart / 4)))
         parent = path[-2][1] if len(path) > 1 else 0
         if last_child.get(parent, i - 1) != i - 1:
             ties.append((last_child[parent], i, 0.5))

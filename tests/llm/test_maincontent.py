@@ -25,6 +25,17 @@ def test_page_without_marks():
     assert main_text(page) == f"{text}\nShort.\n{text}"
 
 
+def test_article_in_a_wrapper_marked_as_boilerplate():
+    article = "Title & more\nFirst line <x>\nBe.\nQuoted\nLoose text"
+    body = PAGE[PAGE.index("<header>"):]
+    for opened, closed in (("<form id='aspnetForm'>", "</form>"), ("<div class='sidebar-left'>", "</div>"), ("<form><div class='header-fixed'>", "</div></form>")):
+        assert main_text(f"<body>{opened}{body}{closed}</body>") == article
+    text = "A long paragraph of text that has no hints around it and is the content of this page."
+    assert main_text(f"<form><div><a>Home</a> <a>News</a></div><div><p>{text}</p><p>{text}</p></div><footer>Contact us.</footer></form>") == f"{text}\n{text}"
+    # A short article beside it stays a teaser.
+    assert main_text(f"<div><p>{text}</p><p>{text}</p></div><aside><article><p>Read this story too.</p></article></aside>") == f"{text}\n{text}"
+
+
 def test_cut_is_the_cheapest():
     rng = random.Random(3)
     for _ in range(40):
