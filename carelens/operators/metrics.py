@@ -155,15 +155,33 @@ def auc_from_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
     return agg.select(*keys, auc.alias("auc"))
 
 
+def _score_ranges(df: DataFrame, keys: list[str], label: str, score: str, ranges: int) -> DataFrame:
+    """``df`` with each score replaced by the number of its range, in the order of scores.
+
+    Approximate quantiles of each group's scores cut the ranges.  A score equal to a cut has a
+    number of its own, so that frequent scores never tie with their neighbours.
+    """
+    rows = _scored(df, label, score)
+    probs = [i / ranges for i in range(1, ranges)]
+    cuts = rows.groupBy(*keys).agg(F.percentile_approx(score, probs, 10_000).alias("_cuts"))
+    # Binary search: how many cuts lie below the score.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(ranges.bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(
+        F.get("_cuts", at + step - 1) < F.col(score), step).otherwise(0))
+    found = rows.join(F.broadcast(cuts), keys).select(*keys, label, score, "_cuts", below.alias("_below"))
+    on_cut = F.coalesce(F.get("_cuts", F.col("_below")) == F.col(score), F.lit(False))
+    return found.select(*keys, label, (2 * F.col("_below") + on_cut.cast("int")).alias(score))
+
+
 def auc_gini(df: DataFrame, keys: Sequence[str] = ("model_id",), label: str = "label",
-             score: str = "score", resolution: float | None = None, keep_undefined: bool = False) -> DataFrame:
-    """Exact AUC (or, with ``resolution``, AUC over scores rounded to that grid) and
-    Gini = 2 AUC - 1.  Models lacking a class are skipped unless ``keep_undefined``."""
+             score: str = "score", ranges: int | None = None, keep_undefined: bool = False) -> DataFrame:
+    """Exact AUC (or, with ``ranges``, AUC over that many ranges of equally many scores, off by
+    about 1 / ranges at most) and Gini = 2 AUC - 1.  Models lacking a class are skipped unless
+    ``keep_undefined``."""
     keys = list(keys)
-    expr = None
-    if resolution:
-        expr = F.floor(F.col(score) / F.lit(resolution))
-    out = auc_from_counts(_score_counts(df, keys, label, score, expr), keys)
+    if ranges:
+        df = _score_ranges(df, keys, label, score, ranges)
+    out = auc_from_counts(_score_counts(df, keys, label, score), keys)
     if not keep_undefined:
         out = out.where(F.col("auc").isNotNull())
     return out.select(*keys, "auc", (2 * F.col("auc") - 1).alias("gini"))

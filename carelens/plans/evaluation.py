@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from carelens.operators import metrics
 from carelens.sources.tables import read_table
 
-# Score grid of the approximate AUC: scores are counted per 1e-6 bin, so pairs of a
-# positive and a negative that differ by less than that count as ties.
-APPROX_AUC_RESOLUTION = 1e-6
+# Ranges of the approximate AUC: a positive and a negative in the same 2048th of a model's
+# scores count as a tie, which moves the AUC by less than 0.001.
+APPROX_AUC_RANGES = 2048
 
 
 def _classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def auc_gini(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.auc_gini(_classes(spark, data_dir), resolution=APPROX_AUC_RESOLUTION)
+    return metrics.auc_gini(_classes(spark, data_dir), ranges=APPROX_AUC_RANGES)
 
 
 AUC_GINI_SQL = """

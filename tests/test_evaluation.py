@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from carelens.operators import metrics
 from carelens.plans import evaluation
 from sql_check import assert_same_rows, duckdb_result
 
@@ -47,6 +48,23 @@ def test_approx_auc_close_to_exact(spark, data_dir):
         assert math.isclose(approx.gini[m], 2 * approx.auc[m] - 1)
 
 
+def test_approx_auc_of_scores_close_together(spark):
+    rng = np.random.default_rng(5)
+    n = 20_000
+    event = rng.random(n) < 0.3
+    rare = rng.random(n) < 0.002
+    spread = rng.random(n) + 0.5 * event
+    scores = {"tiny": (event, spread * 1e-9), "close": (event, 0.5 + spread * 1e-10), "wide": (event, spread * 1e6 - 3e5),
+              # Most rows share one score, and all rare events lie right below it.
+              "tied": (rare, np.where(rare, 0.5 - 1e-9, np.where(rng.random(n) < 0.7, 0.5, spread))), "constant": (event, np.full(n, 0.25))}
+    rows = pd.concat([pd.DataFrame({"model_id": m, "label": y.astype(int), "score": s}) for m, (y, s) in scores.items()])
+    df = spark.createDataFrame(rows)
+    got = {r.model_id: r.auc for r in metrics.auc_gini(df, ranges=evaluation.APPROX_AUC_RANGES).collect()}
+    assert set(got) == set(scores)
+    for m, g in rows.groupby("model_id"):
+        assert abs(got[m] - _auc(g)) <= 0.001, m
+
+
 def test_classification_report_brute_force(spark, data_dir):
     got = evaluation.classification_report(spark, data_dir).toPandas()
     p = _preds(data_dir).dropna(subset=["label", "predicted"])
