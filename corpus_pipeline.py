@@ -19,6 +19,22 @@ from carelens.session import cut_lineage, run_folder
 from carelens.sources.tables import read_table
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Add ``own_id``: the doc_id, or another number for further texts under the same doc_id.
+
+    Sources that were merged can use one doc_id for different texts; equal rows share their id.
+    """
+    mark = F.xxhash64("text")
+    clashes = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(mark).alias("first_mark"), F.max(mark).alias("last_mark"))
+    clashes = cut_lineage(clashes.where("first_mark <> last_mark").drop("last_mark"))
+    if clashes.isEmpty():
+        return docs.withColumn("own_id", F.col("doc_id"))
+    # Numbers from 2**62 on, so that usual ids stay the smallest of their group.
+    other = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).bitwiseOR(F.lit(2**62))
+    own = F.when(F.col("first_mark") != mark, other).otherwise(F.col("doc_id"))
+    return docs.join(small_or_joined(clashes), "doc_id", "left").select(*docs.columns, own.alias("own_id"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents with a toxicity score of 0.5 or more; null texts stay."""
     lexicon = fit_lexicon(docs, read_table(spark, data_dir, "labels").where(may_learn()))
@@ -28,23 +44,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group that shares 80 % of its five-word shingles.
 
-    Rows without a doc_id or without words stay.
+    Rows without a doc_id or without words stay, and so do different texts under one doc_id.
     """
-    groups = jaccard_components(docs, width=5, percent=80)
+    columns, docs = docs.columns, with_own_ids(docs)
+    groups = jaccard_components(docs.select(F.col("own_id").alias("doc_id"), "text"), width=5, percent=80)
     rows = groups.where("doc_id is not null").groupBy("doc_id").agg(
         F.min("component_id").alias("component_id"), F.count("*").alias("times"))
     rows = cut_lineage(rows.where("component_id <> doc_id or times > 1"))
-    copies = small_or_joined(rows.where("component_id <> doc_id").select("doc_id"))
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = small_or_joined(rows.where("component_id = doc_id and times > 1").select("doc_id"))
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
+    copies = small_or_joined(rows.where("component_id <> doc_id").select(F.col("doc_id").alias("own_id")))
+    kept = docs.join(copies, "own_id", "left_anti")
+    repeated = small_or_joined(rows.where("component_id = doc_id and times > 1").select(F.col("doc_id").alias("own_id")))
+    once = kept.join(repeated, "own_id", "left_semi").dropDuplicates(["own_id"])
+    return kept.join(repeated, "own_id", "left_anti").select(columns).unionByName(once.select(columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = cut_lineage(find_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct())
-    return docs.join(small_or_joined(found), "doc_id", "left_anti").select(docs.columns)
+    columns, docs = docs.columns, with_own_ids(docs)
+    found = find_items(docs.select(F.col("own_id").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    found = cut_lineage(found.select(F.col("doc_id").alias("own_id")).distinct())
+    return docs.join(small_or_joined(found), "own_id", "left_anti").select(columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

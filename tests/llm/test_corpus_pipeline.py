@@ -39,5 +39,18 @@ def test_stages_on_odd_documents(spark, tiny_dir, tmp_path):
     assert toxic < labels.agg(F.avg("toxic")).first()[0]
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark, tiny_dir):
+    """The documents are made up for the test."""
+    one, two, three = (" ".join(f"{c}{i}" for i in range(100)) for c in "abc")
+    item = spark.read.parquet(os.path.join(tiny_dir, "benchmark.parquet")).first().text
+    rows = [(1, one), (2, one), (2, two), (3, two), (4, three), (4, three), (5, "clean words"), (5, f"{item} end"), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, tiny_dir)
+    texts = sorted(r.text for r in kept.collect())
+    assert texts == sorted([one, one, two, three, "clean words", f"{item} end"]) and kept.columns == docs.columns
+    clean = corpus_pipeline.drop_contaminated(spark, kept, tiny_dir)
+    assert sorted(r.text for r in clean.collect()) == sorted([one, one, two, three, "clean words"])
+
+
 def test_run_reads_the_given_folder(spark, tiny_dir):
     assert corpus_pipeline.run(spark, tiny_dir).agg(F.sum("length")).first()[0] > 0
