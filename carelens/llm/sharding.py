@@ -47,7 +47,7 @@ def _granted(wanted: dict[tuple[int, int], int], room: list[int]) -> dict[tuple[
         more = {pair: n - granted[pair] for pair, n in wanted.items() if pair[1] == shard}
         total = sum(more.values())
         for pair, n in more.items():
-            granted[pair] += n if total <= free else n * max(free, 0) // total
+            granted[pair] += min(n, n * max(free, 0) // max(total, 1))
     return granted
 
 
@@ -60,9 +60,10 @@ def propagate(units: DataFrame, quotas: list[int]) -> DataFrame:
     """
     step, closed = 0, set()
     while True:
-        # At most one part for each shard; equal ones are told apart by a hash, so that no shard is favoured.
+        # At most one part for each shard; equal ones are told apart by a new hash in
+        # each step, so that as many rows are drawn one way as the other and can be exchanged.
         held = units.groupBy("key", "shard").agg(F.sum("rows").alias("held"))
-        parts = held.groupBy("key").agg(F.collect_list(F.struct("held", F.xxhash64("key", "shard").alias("tie"), "shard")).alias("parts"))
+        parts = held.groupBy("key").agg(F.collect_list(F.struct("held", F.xxhash64("key", "shard", F.lit(step)).alias("tie"), "shard")).alias("parts"))
         best = F.array_max(F.filter("parts", lambda part: (part["shard"] == F.col("shard")) | ~part["shard"].isin(*closed)))
         asked = cut_lineage(units.join(parts, "key").select("key", "home", "shard", "rows", best["shard"].alias("goal"), F.pmod(
             F.xxhash64("key", "home", F.lit(step)), F.lit(LOTS)).alias("lot")))
