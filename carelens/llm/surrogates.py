@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import secrets
 from collections.abc import Iterator
 
 import pandas as pd
@@ -187,10 +188,14 @@ def replace_personal_data(text: str, key: bytes) -> tuple[str, list[str]]:
     return "".join(parts) + text[at:], [kind for _, _, kind in found]
 
 
-def with_surrogates(text: Column, key: str, spark: SparkSession) -> Column:
-    """A struct of the ``text`` with surrogates and the ``kinds`` replaced; null stays null."""
+def with_surrogates(text: Column, key: str | None, spark: SparkSession) -> Column:
+    """A struct of the ``text`` with surrogates and the ``kinds`` replaced; null stays null.
+
+    Whoever holds ``key`` can undo the replacement.  Without one a random key is drawn, used for this
+    column alone and forgotten.
+    """
     ship_package(spark)
-    secret = key.encode()
+    secret = key.encode() if key else secrets.token_bytes(32)
 
     @F.pandas_udf("text string, kinds array<string>")
     def replaced(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -201,19 +206,20 @@ def with_surrogates(text: Column, key: str, spark: SparkSession) -> Column:
     return replaced(text)
 
 
-def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
+def pseudonymize(docs: DataFrame, key: str | None = None) -> DataFrame:
     """Replace personal data in all texts of ``docs`` (doc_id, text; other columns are ignored).
 
     Finds e-mail and network addresses, telephone, card, account and identity numbers, access
     keys, passwords, names after a title or known first name, and parts of these names anywhere
     else in the same text.  Returns one row per input
     row: doc_id, text, n_replaced and the kinds replaced in order.  Texts without such data
-    come back unchanged, null texts as null.  Whoever holds ``key`` can undo the replacement.
+    come back unchanged, null texts as null.  Whoever holds ``key`` can undo the replacement, and only
+    the same key gives the same surrogates again; without one a random key is used and forgotten.
     """
     done = docs.select("doc_id", with_surrogates(F.col("text"), key, docs.sparkSession).alias("done"))
     return done.select("doc_id", "done.text", F.size("done.kinds").alias("n_replaced"), "done.kinds")
 
 
-def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str = "documents") -> DataFrame:
+def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """All documents with surrogates in place of personal data."""
     return pseudonymize(read_table(spark, data_dir, "documents"), key)

@@ -9,7 +9,8 @@ from tokenizers import Tokenizer
 
 END_OF_TEXT = 1
 _PUNCTUATION = ".,;:!?()[]{}*#%&$|\"-"
-_KEPT_WORDS = 1_000_000
+# A Python worker lives through many tasks; the words it remembers take no more than about this.
+_KEPT_BYTES, _PER_WORD = 32 << 20, 300
 
 
 def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -45,6 +46,7 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.parts = _Pieces(Tokenizer.from_file(path))
         self.words: dict[str, bytes] = {}
+        self.held = 0
 
     def _word(self, word: str) -> bytes:
         stem = word.rstrip(_PUNCTUATION)
@@ -52,16 +54,18 @@ class WordTokenizer:
             found = self.parts[stem] + self.parts[word[len(stem):]]
         else:
             found = self.parts[word]
+        if self.held > _KEPT_BYTES:
+            self.words.clear()
+            self.parts.clear()
+            self.held = 0
         self.words[word] = found
+        self.held += 2 * (len(word) + len(found)) + _PER_WORD
         return found
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit bytes; nothing for null."""
         if not text:
             return b""
-        if len(self.words) > _KEPT_WORDS:
-            self.words.clear()
-            self.parts.clear()
         known, word = self.words, self._word
         return b"".join([known.get(w) or word(w) for w in text.replace("\n", " ").split(" ") if w])
 

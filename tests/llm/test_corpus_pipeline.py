@@ -52,5 +52,15 @@ def test_different_texts_under_one_id_are_judged_apart(spark, tiny_dir):
     assert sorted(r.text for r in clean.collect()) == sorted([one, one, two, three, "clean words"])
 
 
+def test_further_columns_of_any_name_and_no_rows(spark, tiny_dir):
+    """The documents are made up for the test."""
+    rows = [(1, "one text here", 5, "x"), (1, "another text there", 6, "y"), (2, "one text here", 7, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, own_id int, first_mark string").withColumn("n_chars", F.length("text").cast("long"))
+    kept = corpus_pipeline.drop_contaminated(spark, corpus_pipeline.drop_near_copies(spark, docs, tiny_dir), tiny_dir)
+    assert kept.columns == docs.columns and sorted(r.own_id for r in kept.collect()) == [5, 6]
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), tiny_dir).count() == 0
+
+
 def test_run_reads_the_given_folder(spark, tiny_dir):
     assert corpus_pipeline.run(spark, tiny_dir).agg(F.sum("length")).first()[0] > 0
