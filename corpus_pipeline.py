@@ -19,20 +19,28 @@ from carelens.session import cut_lineage, run_folder
 from carelens.sources.tables import read_table
 
 
-def with_own_ids(docs: DataFrame) -> DataFrame:
-    """Add ``own_id``: the doc_id, or another number for further texts under the same doc_id.
+def unused(name: str, docs: DataFrame) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_own_ids(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a column with the doc_id, or another number for further texts under the same doc_id, and name it.
 
     Sources that were merged can use one doc_id for different texts; equal rows share their id.
     """
-    mark = F.xxhash64("text")
-    clashes = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(mark).alias("first_mark"), F.max(mark).alias("last_mark"))
-    clashes = cut_lineage(clashes.where("first_mark <> last_mark").drop("last_mark"))
+    mark, name, first = F.xxhash64("text"), unused("own_id", docs), unused("first_mark", docs)
+    clashes = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(mark).alias(first), F.max(mark).alias("last"))
+    clashes = cut_lineage(clashes.where(F.col(first) != F.col("last")).drop("last"))
     if clashes.isEmpty():
-        return docs.withColumn("own_id", F.col("doc_id"))
+        return docs.withColumn(name, F.col("doc_id")), name
     # Numbers from 2**62 on, so that usual ids stay the smallest of their group.
     other = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).bitwiseOR(F.lit(2**62))
-    own = F.when(F.col("first_mark") != mark, other).otherwise(F.col("doc_id"))
-    return docs.join(small_or_joined(clashes), "doc_id", "left").select(*docs.columns, own.alias("own_id"))
+    own = F.when(F.col(first) != mark, other).otherwise(F.col("doc_id"))
+    return docs.join(small_or_joined(clashes), "doc_id", "left").select(*docs.columns, own.alias(name)), name
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,29 +54,29 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     Rows without a doc_id or without words stay, and so do different texts under one doc_id.
     """
-    columns, docs = docs.columns, with_own_ids(docs)
-    groups = jaccard_components(docs.select(F.col("own_id").alias("doc_id"), "text"), width=5, percent=80)
+    columns, (docs, own_id) = docs.columns, with_own_ids(docs)
+    groups = jaccard_components(docs.select(F.col(own_id).alias("doc_id"), "text"), width=5, percent=80)
     rows = groups.where("doc_id is not null").groupBy("doc_id").agg(
         F.min("component_id").alias("component_id"), F.count("*").alias("times"))
     rows = cut_lineage(rows.where("component_id <> doc_id or times > 1"))
-    copies = small_or_joined(rows.where("component_id <> doc_id").select(F.col("doc_id").alias("own_id")))
-    kept = docs.join(copies, "own_id", "left_anti")
-    repeated = small_or_joined(rows.where("component_id = doc_id and times > 1").select(F.col("doc_id").alias("own_id")))
-    once = kept.join(repeated, "own_id", "left_semi").dropDuplicates(["own_id"])
-    return kept.join(repeated, "own_id", "left_anti").select(columns).unionByName(once.select(columns))
+    copies = small_or_joined(rows.where("component_id <> doc_id").select(F.col("doc_id").alias(own_id)))
+    kept = docs.join(copies, own_id, "left_anti")
+    repeated = small_or_joined(rows.where("component_id = doc_id and times > 1").select(F.col("doc_id").alias(own_id)))
+    once = kept.join(repeated, own_id, "left_semi").dropDuplicates([own_id])
+    return kept.join(repeated, own_id, "left_anti").select(columns).unionByName(once.select(columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    columns, docs = docs.columns, with_own_ids(docs)
-    found = find_items(docs.select(F.col("own_id").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
-    found = cut_lineage(found.select(F.col("doc_id").alias("own_id")).distinct())
-    return docs.join(small_or_joined(found), "own_id", "left_anti").select(columns)
+    columns, (docs, own_id) = docs.columns, with_own_ids(docs)
+    found = find_items(docs.select(F.col(own_id).alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    found = cut_lineage(found.select(F.col("doc_id").alias(own_id)).distinct())
+    return docs.join(small_or_joined(found), own_id, "left_anti").select(columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data and count the characters anew."""
-    texts = docs.withColumn("text", with_surrogates(F.col("text"), "documents", spark)["text"])
+    """Put surrogates in place of personal data, by a key drawn for this run, and count the characters anew."""
+    texts = docs.withColumn("text", with_surrogates(F.col("text"), None, spark)["text"])
     return texts.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
 
 
@@ -87,7 +95,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table, writing and rereading each result."""
+    """Apply all stages to the documents table, writing and rereading each result.
+
+    Null and empty texts, rows without a doc_id and further columns of any name pass through all
+    stages but the last, which packs every text as an end mark at least.  Of repeated rows one stays.
+    """
     folder = run_folder(spark, "pipeline")
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
