@@ -45,9 +45,14 @@ class Preparation:
         return self.model.transform(df)
 
 
-def spread(df: DataFrame, per_core: int = 2, partition_bytes: int = 64 << 20) -> DataFrame:
+# Fewer rows than this are not worth a task of their own in each of a fit's many passes.
+LEAST_ROWS_PER_TASK = 10_000
+
+
+def spread(df: DataFrame, per_core: int = 2, partition_bytes: int = 64 << 20, rows: int | None = None) -> DataFrame:
     """Repartition rows evenly before iterative model fitting: over all cores, and into more
-    partitions when the tables that the rows come from are large."""
+    partitions when the tables that the rows come from are large.  Tables known to have few
+    ``rows`` get fewer partitions."""
     wanted, leaves = 0, df._jdf.queryExecution().optimizedPlan().collectLeaves()
     for leaf in (leaves.apply(i) for i in range(leaves.size())):
         kind = leaf.getClass().getSimpleName()
@@ -55,7 +60,8 @@ def spread(df: DataFrame, per_core: int = 2, partition_bytes: int = 64 << 20) ->
             wanted += int(leaf.stats().sizeInBytes()) // partition_bytes
         elif kind == "LogicalRDD":
             wanted += leaf.rdd().getNumPartitions()
-    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism * per_core, wanted))
+    wanted = max(df.sparkSession.sparkContext.defaultParallelism * per_core, wanted)
+    return df.repartition(wanted if rows is None else min(wanted, 1 + rows // LEAST_ROWS_PER_TASK))
 
 
 def side_by_side(fit: Callable, inputs: Iterable, at_once: int = 5) -> list:

@@ -102,18 +102,25 @@ def _score_counts(df: DataFrame, keys: list[str], label: str, score: str, score_
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg"))
 
 
+def score_cuts(df: DataFrame, keys: Sequence[str] = ("model_id",), label: str = "label", score: str = "score") -> DataFrame:
+    """For every distinct score as a threshold: true and false positives (tp, fp) of the rows scoring at
+    least that, all positives and negatives, and its step, from 1 at the highest; models lacking a
+    class skip."""
+    keys = list(keys)
+    counts = running_totals(_score_counts(df, keys, label, score).withColumn("_one", F.lit(1)), keys, "_s", ["_pos", "_neg", "_one"])
+    totals = counts.groupBy(*keys).agg(F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"), F.count("*").alias("_cuts"))
+    cum = counts.join(totals.where((F.col("positives") > 0) & (F.col("negatives") > 0)), keys)
+    # Everything minus the rows strictly below the threshold.
+    return cum.select(*keys, F.col("_s").alias("threshold"), (F.col("positives") - F.col("_pos_cum") + F.col("_pos")).alias("tp"),
+                      (F.col("negatives") - F.col("_neg_cum") + F.col("_neg")).alias("fp"), "positives", "negatives",
+                      (F.col("_cuts") - F.col("_one_cum") + 1).alias("step"))
+
+
 def roc_curve(df: DataFrame, keys: Sequence[str] = ("model_id",), label: str = "label",
               score: str = "score") -> DataFrame:
     """True and false positive rates at every distinct score; models lacking a class skip."""
-    keys = list(keys)
-    counts = running_totals(_score_counts(df, keys, label, score), keys, "_s", ["_pos", "_neg"])
-    totals = counts.groupBy(*keys).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
-    cum = counts.join(totals.where((F.col("_P") > 0) & (F.col("_N") > 0)), keys)
-    # Rows scoring at least t: everything minus the rows strictly below t.
-    tp = F.col("_P") - (F.col("_pos_cum") - F.col("_pos"))
-    fp = F.col("_N") - (F.col("_neg_cum") - F.col("_neg"))
-    return cum.select(*keys, F.col("_s").alias("threshold"), (fp / F.col("_N")).alias("fpr"),
-                      (tp / F.col("_P")).alias("tpr"))
+    return score_cuts(df, keys, label, score).select(*keys, "threshold", (F.col("fp") / F.col("negatives")).alias("fpr"),
+                                                     (F.col("tp") / F.col("positives")).alias("tpr"))
 
 
 def _threshold_index(score: Column, steps: int) -> Column:

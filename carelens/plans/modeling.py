@@ -4,11 +4,11 @@ volume classifiers, anomaly scores, scoring with stored models and model export.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,23 +160,20 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_search(spark: SparkSession, data_dir: str, df: DataFrame, target: str, kind: str, name: str, **options) -> DataFrame:
     """Search models for ``target`` and return their leaderboard.
 
-    Out-of-fold predictions of every candidate are written, and the leader becomes the saved
-    ``{name}_leader`` with the names of its classes.
+    All models on it and their out-of-fold predictions become the saved search ``name``.
     """
     prepared = store.find(spark, data_dir, f"predictors_{target}")
     predictors = store.read_json(spark, os.path.join(prepared, "predictors.json")) if prepared else None
-    result = search.auto_train(df, target, kind=kind, predictors=predictors, **options)
-    folder = run_folder(spark, name)
-    for model_id, oof in result.out_of_fold.items():
-        oof.write.parquet(os.path.join(folder, "out_of_fold", model_id))
+    result = search.auto_train(df, target, kind=kind, **{"predictors": predictors, **options})
+    store.publish(spark, data_dir, name, lambda folder: result.save(spark, folder))
+    return result.leaderboard
 
-    def save(path: str) -> None:
-        result.leader.write().save(os.path.join(path, "model"))
-        store.write_json(spark, os.path.join(path, "classes.json"), result.classes)
 
-    if result.leader is not None:
-        store.publish(spark, data_dir, f"{name}_leader", save)
-    return result.leaderboard
+def stored_search(spark: SparkSession, data_dir: str, name: str, run: Callable) -> str:
+    """Folder of the saved search ``name``, which ``run`` makes if absent."""
+    if not store.find(spark, data_dir, name):
+        run(spark, data_dir)
+    return store.find(spark, data_dir, name)
 
 
 def auto_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,14 +241,6 @@ def score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with_anomaly_model(estimated, numbers, forest, cut, keep=(*keys, "estimate"))
 
 
-def stored_class_leader(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, list[str]]:
-    """The saved leader of the classification search and its classes (searched for if absent)."""
-    if not store.find(spark, data_dir, "auto_train_classes_leader"):
-        auto_train_classes(spark, data_dir)
-    found = store.find(spark, data_dir, "auto_train_classes_leader")
-    return PipelineModel.load(os.path.join(found, "model")), store.read_json(spark, os.path.join(found, "classes.json"))
-
-
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the saved price, volume and classification models on all labelled rows.
 
@@ -271,18 +260,92 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     parts += [metrics.metric_rows(board, "binomial", ("auc", "gini", "logloss", "mean_per_class_error")),
               metrics.class_counts(high, "volume", "binomial", ["0", "1"])]
 
-    leader, classes = stored_class_leader(spark, data_dir)
-    known = F.array(*[F.lit(c) for c in classes])
+    found = search.load_search(spark, stored_search(spark, data_dir, "auto_train_classes", auto_train_classes))
+    known, leader = F.array(*[F.lit(c) for c in found.classes]), found.leader
+    # A class that the leader never saw has no probability: such rows are all wrong.
     at = F.array_position(known, F.col("classification")).cast("int")
-    sorted_rows = cut_lineage(leader.transform(df.where(F.col("classification").isNotNull()).withColumn("_at", at).where("_at > 0")).select(
-        F.lit("class").alias("model"), F.col("classification").alias("label"),
-        F.element_at(known, F.col("prediction").cast("int") + 1).alias("predicted"),
-        F.element_at(vector_to_array("probability"), F.col("_at")).alias("p_true")))
+    likeliest = F.array_position(leader, F.array_max(leader)).cast("int")
+    sorted_rows = cut_lineage(found.score(df.where(F.col("classification").isNotNull()), [leader]).select(
+        F.lit("class").alias("model"), F.col("classification").alias("label"), F.element_at(known, likeliest).alias("predicted"),
+        F.when(at > 0, F.element_at(leader, at)).otherwise(0.0).alias("p_true")))
+    seen = {r.label for r in sorted_rows.select("label").distinct().collect()}
+    classes = found.classes + sorted(seen - set(found.classes))
     parts += [metrics.metric_rows(metrics.multiclass_metrics(sorted_rows, "model"), "multinomial", ("logloss", "mean_per_class_error")),
               metrics.class_counts(sorted_rows, "class", "multinomial", classes)]
     return reduce(DataFrame.unionByName, parts)
 
 
+def search_model_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain every model of the saved search for high-volume definitions, runners-up included.
+
+    Sections: the leaderboard's metrics with the Gini coefficient, the ROC curve over the
+    out-of-fold predictions, the confusion counts at the cut with the best F1, and each predictor's
+    share of what the model relies on.
+    """
+    folder = stored_search(spark, data_dir, "auto_train_volume", auto_train_volume)
+    found = search.load_search(spark, folder)
+    scores = spark.read.parquet(os.path.join(folder, "out_of_fold")).select(
+        "model_id", F.col("label").cast("int"), F.element_at("prob", 2).alias("score"))
+    steps = cut_lineage(metrics.score_cuts(scores))
+    none = F.lit(None).cast("double")
+
+    def section(rows: DataFrame, title: str, **values) -> DataFrame:
+        fields = {"name": F.lit(""), "step": F.lit(0), "threshold": none, "fpr": none, "tpr": none, "value": none, **values}
+        return rows.select("model_id", F.lit(title).alias("section"), *[v.alias(k) for k, v in fields.items()])
+
+    def listed(rows: DataFrame, title: str, values: dict, **others) -> DataFrame:
+        each = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), v.cast("double").alias("v")) for k, v in values.items()]))
+        return section(rows.withColumn("_value", each), title, name=F.col("_value.k"), value=F.col("_value.v"), **others)
+
+    board = found.leaderboard.withColumn("gini", 2 * F.col("auc") - 1)
+    measured = listed(board, "metric", {m: F.col(m) for m in ("auc", "gini", "logloss", "mean_per_class_error", "rmse", "mse")})
+    curve = section(steps, "roc", step=F.col("step"), threshold=F.col("threshold"), fpr=F.col("fp") / F.col("negatives"), tpr=F.col("tp") / F.col("positives"))
+    f1 = 2 * F.col("tp") / (F.col("tp") + F.col("fp") + F.col("positives"))
+    best = steps.groupBy("model_id").agg(F.max(F.struct(f1.alias("f1"), "threshold", "tp", "fp", "positives", "negatives")).alias("b")).select("model_id", "b.*")
+    counts = listed(best, "confusion", {"tp": F.col("tp"), "fp": F.col("fp"), "tn": F.col("negatives") - F.col("fp"), "fn": F.col("positives") - F.col("tp")},
+                    threshold=F.col("threshold"))
+    shares = spark.createDataFrame([(m, c, v) for m, found_shares in found.importance.items() for c, v in found_shares.items()],
+                                   "model_id string, _name string, _share double")
+    relied = section(shares, "importance", name=F.col("_name"), value=F.col("_share"))
+    return reduce(DataFrame.unionByName, [measured, curve, counts, relied]).withColumn("step", F.col("step").cast("bigint"))
+
+
+def score_table(spark: SparkSession, data_dir: str, df: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Score all rows of ``df`` with saved models; each is fitted first if it isn't there yet.
+
+    ``wanted`` may hold price (expected payments in money), logistic (the volume classifier), and any
+    model of the saved search for high-volume definitions, by its rank ("1" is the leader) or id.
+    Returns one row per row and model: model, record_id, loaded_at, estimate for numbers, prediction
+    and p1 for classifiers.
+    """
+    scored, missing = {}, {"estimate": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int"), "p1": F.lit(None).cast("double")}
+    others = [name for name in wanted if name not in ("price", "logistic")]
+    if others:
+        found = search.load_search(spark, stored_search(spark, data_dir, "auto_train_volume", auto_train_volume))
+        ranked = {str(r["rank"]): r["model_id"] for r in found.leaderboard.collect()}
+        ids = {name: ranked.get(name, name) for name in others}
+        # All models of the search score the table in one pass.
+        chances = found.score(df, sorted(set(ids.values()))).select(*KEEP, F.explode(F.array(*[
+            F.struct(F.lit(name).alias("model"), F.element_at(model, 2).alias("p1")) for name, model in ids.items()])).alias("_s"))
+        scored["search"] = chances.select("_s.model", *KEEP, missing["estimate"].alias("estimate"),
+                                          (F.col("_s.p1") > 0.5).cast("int").alias("prediction"), "_s.p1")
+    if "price" in wanted:
+        price = pricing.price_forest_for(spark, data_dir, charge_records(spark, data_dir))
+        money = F.col("prediction") * price.target_sd + price.target_mean
+        scored["price"] = price.model.transform(df).select(F.lit("price").alias("model"), *KEEP, money.alias("estimate"),
+                                                           missing["prediction"].alias("prediction"), missing["p1"].alias("p1"))
+    if "logistic" in wanted:
+        model = PipelineModel.load(os.path.join(stored_volume_logistic(spark, data_dir), "model"))
+        scored["logistic"] = volume.score(model, df).select(F.lit("logistic").alias("model"), *KEEP, missing["estimate"].alias("estimate"), "prediction", "p1")
+    return reduce(DataFrame.unionByName, scored.values())
+
+
+def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records scored by the price and volume models and by the two best models of the search."""
+    scored = score_table(spark, data_dir, charge_records(spark, data_dir), ["price", "logistic", "1", "2"])
+    return scored.replace({"1": "first", "2": "second"}, subset=["model"])
+
+
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and mean unscaled, unimputed charges, rate and discharges of each cluster of
     ``cluster_rows``: what the three row clusters look like in money and volume."""
