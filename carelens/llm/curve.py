@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm import tokens
+from carelens.llm.workers import free_memory
 from carelens.session import cut_lineage, ship_package
 from carelens.sources.tables import read_table
 
@@ -76,6 +77,8 @@ def token_table(docs: DataFrame, path: str) -> DataFrame:
                 ids = [np.frombuffer(encoder.encode(text) + end, "<u4") for text in part["text"]]
                 yield pd.DataFrame({"doc_id": part["doc_id"].array, "place": curve_position(ids),
                                     "ids": [i.astype(f"<u{width}").tobytes() for i in ids]})
+        encoder.forget()
+        free_memory()
 
     width = tokens.id_bytes(path)
     ship_package(docs.sparkSession)
@@ -123,6 +126,7 @@ def _pack(length: int, width: int):
                 used, room, offset = used + take, room - take, offset + take
         if rest:
             yield table(rest)
+        free_memory()
 
     return pieces
 

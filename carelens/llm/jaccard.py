@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from carelens.llm.components import connected_components
 from carelens.llm.joins import small_or_joined
 from carelens.llm.shingles import digest, shingle_set
+from carelens.llm.workers import free_memory
 from carelens.session import cut_lineage, ship_package
 from carelens.sources.tables import read_table
 
@@ -46,6 +47,7 @@ def shingle_table(docs: DataFrame, width: int, share: float) -> DataFrame:
                     "doc_id": part["doc_id"].to_numpy(), "n": [len(s) for s in sets],
                     "mark1": [m[0] for m in marks], "mark2": [m[1] for m in marks],
                     "shingles": [s[s <= limit].view(np.int64) for s in sets]})
+        free_memory()
 
     ship_package(docs.sparkSession)
     schema = "doc_id long, n long, mark1 long, mark2 long, shingles array<long>"

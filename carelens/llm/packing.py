@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm import tokens
+from carelens.llm.workers import free_memory
 from carelens.session import ship_package
 from carelens.sources.tables import read_table
 
@@ -97,8 +98,10 @@ def _matrices(path: str, length: int, buffered: int):
                     if held >= buffered:
                         yield packed()
                         pieces, held = [], 0
+        encoder.forget()
         if pieces:
             yield packed()
+        free_memory()
 
     return rows
 

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.llm.workers import free_memory
 from carelens.session import ship_package
 from carelens.sources.tables import read_table
 
@@ -202,6 +203,7 @@ def with_surrogates(text: Column, key: str | None, spark: SparkSession) -> Colum
         for texts in batches:
             yield pd.DataFrame([(None, []) if t is None else replace_personal_data(t, secret) for t in texts],
                                columns=["text", "kinds"])
+        free_memory()
 
     return replaced(text)
 

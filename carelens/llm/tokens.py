@@ -9,8 +9,8 @@ from tokenizers import Tokenizer
 
 END_OF_TEXT = 1
 _PUNCTUATION = ".,;:!?()[]{}*#%&$|\"-"
-# A Python worker lives through many tasks; the words it remembers take no more than about this.
-_KEPT_BYTES, _PER_WORD = 32 << 20, 300
+# What a task remembers of the words it met takes no more than about this.
+_KEPT_BYTES, _PER_WORD = 120 << 20, 160
 
 
 def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -55,13 +55,17 @@ class WordTokenizer:
         else:
             found = self.parts[word]
         if self.held > _KEPT_BYTES:
-            self.words.clear()
-            self.parts.clear()
-            self.held = 0
+            self.forget()
         self.words[word] = found
-        self.held += 2 * (len(word) + len(found)) + _PER_WORD
+        self.held += len(word) + len(found) + _PER_WORD
         return found
 
+    def forget(self) -> None:
+        """Free the words met so far; a Python worker outlives the task that needed them."""
+        self.held = 0
+        self.words.clear()
+        self.parts.clear()
+
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit bytes; nothing for null."""
         if not text:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.shingles import shingle_set
+from carelens.llm.workers import free_memory
 from carelens.session import ship_package
 from carelens.sources.tables import read_table
 
@@ -138,6 +139,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...]
     def folded_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch[["doc_id", "toxic"]].assign(folded=batch["text"].map(fold, na_action=None))
+        free_memory()
 
     ship_package(docs.sparkSession)
     order = F.xxhash64("doc_id")
@@ -166,8 +168,10 @@ def toxicity_of(text: Column, lexicon: Lexicon, spark: SparkSession) -> Column:
     sent = spark.sparkContext.broadcast(lexicon)
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(sent.value.score, na_action=None).astype(float)
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield texts.map(sent.value.score, na_action=None).astype(float)
+        free_memory()
 
     return score(text)
 
