@@ -7,22 +7,23 @@ the work is split in two passes that both use partial aggregation:
    probability p, a bracket [lo, hi] whose rank range surely contains the order
    statistics at position p (n - 1) (the sketch's rank error is at most n / accuracy);
 2. every value is mapped to "below the bracket" (one bucket), its own value (inside) or
-   dropped (above), and counted per distinct value.  A running count over those few
-   bucket rows gives exact ranks, and the two order statistics around the position are
+   dropped (above), and counted per distinct value.  A running count over those bucket
+   rows gives exact ranks, and the two order statistics around the position are
    interpolated linearly.
 
-Only the values inside a bracket (about 4 n / accuracy of them, fewer when they repeat)
-ever meet in one task.
+The running count is a distributed prefix sum (``carelens.functions.running``), so a bracket
+with many values is ranked by many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.joins import small_side
+from carelens.functions.running import running_totals
 
 DEFAULT_ACCURACY = 10_000
 SMALL_GROUP = 4
@@ -65,8 +66,7 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: S
     joined = rows.join(brackets.select(*group, "_j", "_lo", "_hi"), group).where(F.col("_v") <= F.col("_hi"))
     buckets = joined.groupBy(*group, "_j", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_x")).agg(
         F.count(F.lit(1)).alias("_c"))
-    run = Window.partitionBy(*group, "_j").orderBy(F.asc_nulls_first("_x")).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = buckets.withColumn("_last", F.sum("_c").over(run) - 1).join(
+    ranked = running_totals(buckets, [*group, "_j"], "_x", ["_c"]).withColumn("_last", F.col("_c_cum") - 1).join(
         brackets.select(*group, "_j", "_r0", "_frac"), group + ["_j"])
     picked = ranked.where(F.col("_x").isNotNull()).groupBy(*group, "_j").agg(
         F.min_by("_x", F.when(F.col("_last") >= F.col("_r0"), F.col("_x"))).alias("_v0"),

@@ -3,33 +3,77 @@
 from __future__ import annotations
 
 import warnings
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelens.models.preparation import side_by_side, spread
+from carelens.models.preparation import spread
 from carelens.operators import features as feature_ops
 from carelens.operators import summaries
+from carelens.session import ship_package
 
+# Rows that the start centres of all restarts are drawn from.
+SEED_ROWS = 10_000
 
-def best_kmeans(vectors: DataFrame, k: int = 3, restarts: int = 10, seed: int = 42,
-                features_col: str = "features") -> KMeansModel:
-    """Fit k-means once per seed, side by side, and keep the lowest within-cluster sum of squares."""
-    models = side_by_side(lambda r: KMeans(k=k, seed=seed + r, maxIter=100, tol=1e-7, featuresCol=features_col).fit(vectors),
-                          range(restarts))
-    return min(models, key=lambda model: model.summary.trainingCost)
 
+def _seeds(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Start centres far from each other, each drawn by its squared distance from those before it."""
+    centres = sample[[random.integers(len(sample))]]
+    while len(centres) < k:
+        far = ((sample[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+        centres = np.vstack([centres, sample[random.choice(len(sample), p=far / far.sum()) if far.any() else 0]])
+    return centres
 
-def _renumber(prediction: str, order: list[int]):
-    """Map k-means ids to ids numbered by the given centroid order."""
-    expr = F.lit(None).cast("int")
-    for new, old in enumerate(order):
-        expr = F.when(F.col(prediction) == old, F.lit(new)).otherwise(expr)
-    return expr
+
+def _moments(centres: np.ndarray):
+    """Per restart and cluster: members, their sums and squared distances, from one pass over a partition."""
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        restarts, k, d = centres.shape
+        found = np.zeros((restarts, k, d + 2))
+        for batch in batches:
+            rows = batch.to_numpy(float)
+            for restart, own in enumerate(centres):
+                apart = ((rows[:, None] - own) ** 2).sum(axis=2)
+                member = apart.argmin(axis=1)[:, None] == np.arange(k)
+                found[restart] += np.column_stack([member.sum(axis=0), (apart * member).sum(axis=0), member.T.astype(float) @ rows])
+        table = pd.DataFrame(found.reshape(restarts * k, -1)).add_prefix("m")
+        yield table.assign(restart=np.repeat(np.arange(restarts), k), cluster=np.tile(np.arange(k), restarts))
+
+    return partial
+
+
+def best_centres(rows: DataFrame, k: int = 3, restarts: int = 10, seed: int = 42, steps: int = 100, least: float = 1e-7) -> np.ndarray:
+    """Centres of the k-means restart with the lowest within-cluster sum of squares, in the order of their
+    first coordinate.
+
+    ``rows`` has one column for each coordinate.  All restarts move on in the same pass over the rows,
+    until none moves a centre by ``least`` or more.  They start from a random sample of fixed size.
+    """
+    ship_package(rows.sparkSession)
+    sample = rows.orderBy(F.rand(seed)).limit(SEED_ROWS).toPandas().to_numpy(float)
+    centres = np.stack([_seeds(sample, k, np.random.default_rng([seed, restart])) for restart in range(restarts)])
+    names = [f"m{i}" for i in range(len(rows.columns) + 2)]
+    schema = ", ".join([f"{n} double" for n in names] + ["restart int", "cluster int"])
+    for _ in range(steps):
+        totals = rows.mapInPandas(_moments(centres), schema).groupBy("restart", "cluster").agg(*[F.sum(n).alias(n) for n in names])
+        found = totals.toPandas().sort_values(["restart", "cluster"])[names].to_numpy(float).reshape(restarts, k, -1)
+        members, cost = found[:, :, :1], found[:, :, 1].sum(axis=1)
+        moved = np.where(members > 0, found[:, :, 2:] / np.maximum(members, 1), centres)
+        still, centres = np.abs(moved - centres).max() < least, moved
+        if still:
+            break
+    best = centres[cost.argmin()]
+    return best[np.lexsort(best.T[::-1])]
+
+
+def nearest(columns: Sequence[str], centres: np.ndarray) -> Column:
+    """The number of the nearest centre, the lower one of two as near."""
+    apart = F.array(*[sum((F.col(c) - F.lit(float(x))) ** 2 for c, x in zip(columns, centre)) for centre in centres])
+    return (F.array_position(apart, F.array_min(apart)) - 1).cast("int")
 
 
 def cluster_rows(df: DataFrame, features: Sequence[str] = ("charges", "rate", "discharges"), k: int = 3,
@@ -46,16 +90,12 @@ def cluster_rows(df: DataFrame, features: Sequence[str] = ("charges", "rate", "d
     filled = feature_ops.impute_median(base, features)
     scaled = feature_ops.standardize(filled, features)
     z = [f"z_{c}" for c in features]
-    vectors = VectorAssembler(inputCols=z, outputCol="features").transform(scaled.fillna(0.0, z))
-    vectors = vectors.select(*[F.col(f"_raw_{c}").alias(c) if c in raw else F.col(c) for c in keep], "features")
-    # Every restart re-reads the scaled vectors: keep them, spread over all cores.
-    vectors = spread(vectors).persist(StorageLevel.MEMORY_AND_DISK)
-    if vectors.limit(k).count() < k:
+    rows = scaled.fillna(0.0, z).select(*[F.col(f"_raw_{c}").alias(c) if c in raw else F.col(c) for c in keep], *z)
+    # Every pass re-reads the scaled features: keep them, spread over all cores.
+    rows = spread(rows, rows=df.count()).persist(StorageLevel.MEMORY_AND_DISK)
+    if rows.limit(k).count() < k:
         raise ValueError(f"k-means with k={k} needs at least {k} rows")
-    model = best_kmeans(vectors, k, restarts, seed)
-    centers = model.clusterCenters()
-    order = sorted(range(k), key=lambda i: (centers[i][0], i))
-    return model.transform(vectors).select(*keep, _renumber("prediction", order).alias("cluster"))
+    return rows.select(*keep, nearest(z, best_centres(rows.select(z), k, restarts, seed)).alias("cluster"))
 
 
 def cluster_profile(assigned: DataFrame, features: Sequence[str] = ("charges", "rate", "discharges")) -> DataFrame:
@@ -78,8 +118,5 @@ def cluster_areas(df: DataFrame, key: str = "state", metric: str = "charges", k:
         warnings.warn(f"fewer than {k} areas; nothing to cluster")
         return areas.limit(0).withColumn("cluster", F.lit(None).cast("int"))
     scaled = feature_ops.standardize(areas, ["metric_mean"])
-    vectors = VectorAssembler(inputCols=["z_metric_mean"], outputCol="features").transform(scaled)
-    model = best_kmeans(vectors, k, restarts, seed)
-    centers = model.clusterCenters()
-    order = sorted(range(k), key=lambda i: (centers[i][0], i))
-    return model.transform(vectors).select("area", "metric_mean", _renumber("prediction", order).alias("cluster"))
+    centres = best_centres(scaled.select("z_metric_mean"), k, restarts, seed)
+    return scaled.select("area", "metric_mean", nearest(["z_metric_mean"], centres).alias("cluster"))

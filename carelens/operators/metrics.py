@@ -2,7 +2,7 @@
 
 Every metric is a grouped aggregation over ``(model_id, ...)``.  Curves and areas work on
 counts per distinct score (or per score bin); running sums over those counts are split into
-score ranges (``carelens.functions.running``), so no task holds a whole model's scores.
+ranges of a fixed size (``carelens.functions.running``), so no task holds a whole model's scores.
 """
 
 from __future__ import annotations

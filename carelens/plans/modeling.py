@@ -21,6 +21,7 @@ from carelens.session import cut_lineage, run_folder
 from carelens.sources.tables import charge_records
 
 KEEP = ("record_id", "loaded_at")
+CLUSTER_FEATURES = ("charges", "rate", "discharges")
 Z_FEATURES = ("z_discharges", "z_charges", "z_payments", "z_rate", "z_cost_per_discharge")
 
 
@@ -51,8 +52,16 @@ def export_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster of every row."""
-    return clustering.cluster_rows(charge_records(spark, data_dir))
+    """Cluster of every row; the profile of the clusters is saved beside, in the folder that
+    ``store.find`` names for ``cluster_rows``."""
+    assigned = _clustered(spark, data_dir)
+    profile = clustering.cluster_profile(assigned, CLUSTER_FEATURES)
+    store.publish(spark, data_dir, "cluster_rows", lambda folder: profile.write.parquet(os.path.join(folder, "profile")))
+    return assigned.select(*KEEP, "cluster")
+
+
+def _clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cut_lineage(clustering.cluster_rows(charge_records(spark, data_dir), CLUSTER_FEATURES, keep=(*KEEP, *CLUSTER_FEATURES)))
 
 
 def cluster_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,6 +358,4 @@ def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and mean unscaled, unimputed charges, rate and discharges of each cluster of
     ``cluster_rows``: what the three row clusters look like in money and volume."""
-    features = ("charges", "rate", "discharges")
-    assigned = clustering.cluster_rows(charge_records(spark, data_dir), features, keep=features)
-    return clustering.cluster_profile(assigned, features)
+    return clustering.cluster_profile(_clustered(spark, data_dir), CLUSTER_FEATURES)

@@ -230,3 +230,19 @@ def test_saved_models_are_measured(spark, tiny_dir):
         assert counts.to_numpy().sum() == rows
         right = np.diag(counts.loc[:, counts.index]) / counts.sum(axis=1)
         assert value[model, "mean_per_class_error"] == pytest.approx((1 - right).mean())
+
+
+def test_best_centres_match_a_search_of_all_splits(spark):
+    """Made-up points on a line: the best clusters are runs of neighbours."""
+    points = np.sort(np.random.default_rng(4).normal(size=40) ** 3)
+    cost = {(a, b): sum(((part - part.mean()) ** 2).sum() for part in np.split(points, [a, b]))
+            for a in range(1, 39) for b in range(a + 1, 40)}
+    best = np.split(points, min(cost, key=cost.get))
+    got = clustering.best_centres(spark.createDataFrame([(float(x),) for x in points], "x double").repartition(3), k=3, restarts=20)
+    assert np.allclose(got[:, 0], [part.mean() for part in best])
+
+
+def test_cluster_rows_saves_its_profile(spark, tiny_dir):
+    rows = modeling.cluster_rows(spark, tiny_dir)
+    saved = spark.read.parquet(store.find(spark, tiny_dir, "cluster_rows") + "/profile")
+    assert {r.cluster: r.n for r in saved.collect()} == {r["cluster"]: r["count"] for r in rows.groupBy("cluster").count().collect()}

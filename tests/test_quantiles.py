@@ -1,10 +1,14 @@
 import numpy as np
 import pandas as pd
+import pytest
 
+from carelens.functions import running
 from carelens.functions.quantiles import column_medians, exact_quantiles
 
 
-def test_exact_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("rows_per_range", [running.ROWS_PER_RANGE, 1000])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, rows_per_range):
+    monkeypatch.setattr(running, "ROWS_PER_RANGE", rows_per_range)
     rng = np.random.default_rng(1)
     rows = []
     # Group sizes below and above the bracketing threshold, with ties in the large one.

@@ -11,7 +11,7 @@ def test_running_totals_match_cumsum(spark):
         s = rng.permutation(n).astype(float) / 7.0
         frames.append(pd.DataFrame({"g": g, "s": s, "x": rng.integers(0, 5, n), "y": rng.integers(0, 3, n)}))
     pdf = pd.concat(frames, ignore_index=True)
-    got = running_totals(spark.createDataFrame(pdf), ["g"], "s", ["x", "y"], buckets=16).toPandas()
+    got = running_totals(spark.createDataFrame(pdf), ["g"], "s", ["x", "y"], rows_per_range=300).toPandas()
     want = pdf.sort_values(["g", "s"]).copy()
     want["x_cum"] = want.groupby("g").x.cumsum()
     want["y_cum"] = want.groupby("g").y.cumsum()
