@@ -46,7 +46,7 @@ def _moments(centres: np.ndarray):
     return partial
 
 
-def best_centres(rows: DataFrame, k: int = 3, restarts: int = 10, seed: int = 42, steps: int = 100, least: float = 1e-7) -> np.ndarray:
+def best_centres(rows: DataFrame, k: int = 3, restarts: int = 10, seed: int = 42, steps: int = 100, least: float = 1e-4) -> np.ndarray:
     """Centres of the k-means restart with the lowest within-cluster sum of squares, in the order of their
     first coordinate.
 
