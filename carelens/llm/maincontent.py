@@ -9,6 +9,7 @@ edge of a menu, advert or the like.  The cheapest cut separates the article from
 from __future__ import annotations
 
 import math
+import re
 from collections import deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -28,8 +29,11 @@ HIDDEN = {"script", "style", "title", "noscript", "template", "svg", "iframe", "
           "option", "canvas", "audio", "video", "datalist"}
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"},
                 "th": {"td", "th"}}
+# Elements within which an unclosed one is looked for; others end at the next block around them.
+_IN_LIST, _IN_TABLE = {"ul", "ol", "dl", "menu", "table", "section", "article"}, {"table"}
+SCOPES = {"li": _IN_LIST, "dt": _IN_LIST, "dd": _IN_LIST, "tr": _IN_TABLE, "td": {"tr", "table"}, "th": {"tr", "table"}}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-# Elements, roles and first words of class names or ids that mark boilerplate or content.
+# Elements, roles and words of class names or ids that mark boilerplate or content.
 BOILERPLATE_TAGS = {"nav", "aside", "footer", "header", "form", "dialog", "menu"}
 BOILERPLATE_WORDS = set(
     "ad ads advert advertisement advertising adsense banner sponsor sponsored promo promotion nav navbar navigation menu "
@@ -38,8 +42,25 @@ BOILERPLATE_WORDS = set(
     "comment comments reply replies discussion disqus respond pagination pager copyright legal disclaimer search skip "
     "contentinfo complementary".split())
 CONTENT_WORDS = set("article content post entry story main body text".split())
+# Words that only say where or how a part is shown: "comment-list" is about comments.
+LAYOUT_WORDS = set("left right top bottom inner outer wrapper wrap container box block area list section item items row column col "
+                   "fixed sticky mobile desktop bar panel links buttons icons form".split())
+# "related-posts" are teasers, "related-work" is not.
+TEASER_WORDS = set("related recommended sponsored promoted popular trending".split())
+TEASED_WORDS = set("post posts story stories article articles news content reads videos products".split())
 # The mark of a header: boilerplate on a page, but part of an article that it stands in.
 HEADER = -2
+_WORDS = re.compile(r"[A-Z]?[^\W\d_A-Z]+|[A-Z]+")
+
+
+def _subject(name: str) -> str:
+    """The word that says what a class name or id stands for: the last one, as in "article-comments"."""
+    words = [w.lower() for w in _WORDS.findall(name)]
+    while len(words) > 1 and words[-1] in LAYOUT_WORDS:
+        words.pop()
+    if len(words) > 1 and words[0] in TEASER_WORDS and words[-1] in TEASED_WORDS:
+        return words[0]
+    return words[-1] if words else ""
 
 
 class _Blocks(HTMLParser):
@@ -57,8 +78,7 @@ class _Blocks(HTMLParser):
     def _mark(tag: str, attrs: list) -> int:
         if tag in ("html", "body"):
             return 0
-        names = [w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()]
-        words = {part for name in names for part in (name, name.replace("_", "-").split("-")[0])}
+        words = {_subject(w) for k, v in attrs if k in ("class", "id", "role") and v for w in v.split()}
         if words & BOILERPLATE_WORDS:
             return -1
         if tag in BOILERPLATE_TAGS:
@@ -79,7 +99,7 @@ class _Blocks(HTMLParser):
                 if self.open[i][0] in ends:
                     self._close(i)
                     break
-                if self.open[i][0] not in INLINE:
+                if self.open[i][0] in SCOPES[tag] if tag in SCOPES else self.open[i][0] not in INLINE:
                     break
         elif tag == "br":
             self.text.append(" ")
@@ -130,23 +150,39 @@ def minimum_cut(n: int, gains: list[float], ties: list[tuple[int, int, float]])
     for a, b, weight in ties:
         join(a, b, weight, weight)
     while True:
-        came, queue = {source: -1}, deque([source])
-        while queue and sink not in came:
+        # Steps from the source along edges with room; flow then only moves one step on at a time,
+        # so each round settles all paths of one length.
+        level, queue = {source: 0}, deque([source])
+        while queue:
             node = queue.popleft()
             for edge in around[node]:
-                if room[edge] > 1e-9 and heads[edge] not in came:
-                    came[heads[edge]] = edge
+                if room[edge] > 1e-9 and heads[edge] not in level:
+                    level[heads[edge]] = level[node] + 1
                     queue.append(heads[edge])
-        if sink not in came:
-            return [i in came for i in range(n)]
-        path, node = [], sink
-        while node != source:
-            path.append(came[node])
-            node = heads[came[node] ^ 1]
-        flow = min(room[e] for e in path)
-        for edge in path:
-            room[edge] -= flow
-            room[edge ^ 1] += flow
+        if sink not in level:
+            return [i in level for i in range(n)]
+        untried, path, node = [0] * (n + 2), [], source
+        while True:
+            if node == sink:
+                flow = min(room[e] for e in path)
+                for edge in path:
+                    room[edge] -= flow
+                    room[edge ^ 1] += flow
+                full = next(i for i, edge in enumerate(path) if room[edge] <= 1e-9)
+                node = heads[path[full] ^ 1]
+                del path[full:]
+            while untried[node] < len(around[node]):
+                edge = around[node][untried[node]]
+                if room[edge] > 1e-9 and level.get(heads[edge]) == level[node] + 1:
+                    path.append(edge)
+                    node = heads[edge]
+                    break
+                untried[node] += 1
+            else:
+                if not path:
+                    break
+                node = heads[path.pop() ^ 1]
+                untried[node] += 1
 
 
 def _place(path: list, trusted: set[int] = frozenset()) -> int:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -36,6 +37,26 @@ def test_article_in_a_wrapper_marked_as_boilerplate():
     assert main_text(f"<div><p>{text}</p><p>{text}</p></div><aside><article><p>Read this story too.</p></article></aside>") == f"{text}\n{text}"
 
 
+def test_names_are_judged_by_what_they_stand_for():
+    text = "A long paragraph of text that is the content of this page, and more of it."
+    other = "I liked this page a lot, thank you for writing it."
+    for name in ("article-comments", "post-comments", "entry-footer", "main-nav", "content-ad", "user-comments", "reader-comments", "left-sidebar",
+                 "page-sidebar", "site-footer", "comment-list", "sidebar-left", "related-posts", "articleComments", "ad_container"):
+        part = f"<div class='{name}'><p>{other}</p></div>"
+        assert main_text(f"<article><p>{text}</p></article>{part}") == text, name
+        assert main_text(f"<article><p>{text}</p>{part}<p>{text}</p></article>") == f"{text}\n{text}", name
+    for name in ("related-work", "search-results", "notice-of-meeting"):
+        assert main_text(f"<article><p>{text}</p><div class='{name}'><p>{other}</p></div></article>") == f"{text}\n{other}", name
+
+
+def test_long_pages_take_time_in_proportion():
+    """A made-up table of mixed rows; each row is a block."""
+    page = "<article><table>" + "".join(f"<tr><td>{'word ' * (i % 9)}end<td><a>{i}</a>" for i in range(50_000)) + "</table></article>"
+    start = time.monotonic()
+    assert main_text(page).count("\n") > 50_000
+    assert time.monotonic() - start < 60
+
+
 def test_cut_is_the_cheapest():
     rng = random.Random(3)
     for _ in range(40):
