@@ -1,9 +1,10 @@
 """Uploaded files read straight from storage: .csv and .txt (comma or tab separated) and
 .xlsx workbooks, any number of them at once.
 
-``binaryFile`` reads each file as one row (one file per task); text files are split into
-numbered lines with ``posexplode`` and follow the line-table ingest, workbooks go to the
-workbook ingest.  Files with any other extension are reported as unsupported.
+Text files are read by byte range, so many tasks share a large one; line numbers follow from the
+number of lines in the ranges before.  Each workbook is read by one task.  Text goes to the
+line-table ingest, workbooks to the workbook ingest.  Files with any other extension are reported
+as unsupported; files without a single byte are not listed.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carelens.functions.joins import small_side
+from carelens.session import run_folder
 from carelens.sources import uploads
 
 
@@ -24,21 +27,44 @@ class UploadTables:
     workbooks: DataFrame      # upload_id, file_name, content
 
 
+# Patterns of file names, in any case; the first also fits a few other endings.
+TEXT_NAMES = "*.[cCtT][sSxX][vVtT]"
+WORKBOOK_NAMES = "*.[xX][lL][sS][xX]"
+
+
+def _upload_id() -> Column:
+    return F.xxhash64("_metadata.file_path").alias("upload_id")
+
+
+def _file_name() -> Column:
+    return F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name")
+
+
+def numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Lines of all text files among ``paths``: upload_id, line_no (from 1), line.
+
+    They are first written below the shared folder with their byte range and their place in the
+    task that read it, as another read could cut the files elsewhere.
+    """
+    text = spark.read.options(lineSep="\n", recursiveFileLookup="true", pathGlobFilter=TEXT_NAMES).text(paths)
+    folder = run_folder(spark, "upload-lines")
+    text.select(_upload_id(), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("place"),
+                F.make_valid_utf8("value").alias("line")).write.parquet(folder)
+    lines = spark.read.parquet(folder)
+    ranges = lines.groupBy("upload_id", "start").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    up_to_here = F.sum("n").over(Window.partitionBy("upload_id").orderBy("start"))
+    shifts = small_side(ranges.select("upload_id", "start", (up_to_here - F.col("n") - F.col("first") + 1).alias("shift")))
+    return lines.join(shifts, ["upload_id", "start"]).select("upload_id", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
 def read_upload_files(spark: SparkSession, paths: str | Sequence[str]) -> UploadTables:
     """The raw upload tables of a set of files (paths may be folders or glob patterns)."""
-    raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-           .load(paths if isinstance(paths, str) else list(paths)))
-    raw = raw.select(F.xxhash64("path").alias("upload_id"),
-                     F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
-                     F.col("modificationTime").alias("uploaded_at"), F.col("length").alias("size_bytes"),
-                     "content")
-    kind = uploads.file_kind(F.col("file_name"))
-    files = raw.select("upload_id", "file_name", "uploaded_at", "size_bytes")
-    text = raw.where(kind.isin(*uploads.TEXT_KINDS)).select(
-        "upload_id", F.posexplode(F.split(F.decode("content", "UTF-8"), "\n", -1)).alias("pos", "line"))
-    lines = text.select("upload_id", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-    books = raw.where(kind.isin(*uploads.WORKBOOK_KINDS)).select("upload_id", "file_name", "content")
-    return UploadTables(files, lines, books)
+    paths = paths if isinstance(paths, str) else list(paths)
+    whole = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = whole.load(paths).select(_upload_id(), _file_name(), F.col("modificationTime").alias("uploaded_at"),
+                                     F.col("length").alias("size_bytes"))
+    books = whole.option("pathGlobFilter", WORKBOOK_NAMES).load(paths).select(_upload_id(), _file_name(), "content")
+    return UploadTables(files, numbered_lines(spark, paths), books)
 
 
 def load_files(spark: SparkSession, paths: str | Sequence[str], definition_classes: DataFrame) -> uploads.IngestResult:

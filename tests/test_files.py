@@ -1,7 +1,7 @@
 import math
 import os
 
-from carelens.sources.files import load_files
+from carelens.sources.files import load_files, numbered_lines
 from test_ingest import HEADER, _cells, _xlsx
 
 TITLES = ("DRG Code,Medical Definition,Total Discharges,Provider Name,Provider State,"
@@ -38,3 +38,23 @@ def test_load_files_reads_each_kind(spark, scratch_dir):
     names = {r.file_name: r for r in res.files.collect()}
     assert set(names) == {"a.csv", "b.TXT", "c.json", "d.xlsx"}
     assert names["c.json"].missing_columns is None
+
+
+def test_many_tasks_read_one_large_file(spark, scratch_dir):
+    # Made-up lines of very different lengths, some longer than a task's share of the file.
+    texts = {"one large.csv": [f"{i}," + "é" * (i * 7919 % 90) + "x" * (9_000 if i % 400 == 7 else 0) for i in range(3_000)],
+             "small.TXT": ["", "a", "", "b"]}
+    for name, lines in texts.items():
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        assert spark.read.text(scratch_dir).rdd.getNumPartitions() > 50
+        got = numbered_lines(spark, scratch_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    files = {}
+    for r in sorted(got):
+        files.setdefault(r.upload_id, []).append((r.line_no, r.line))
+    assert sorted(files.values(), key=len) == sorted((list(enumerate(lines, 1)) for lines in texts.values()), key=len)
