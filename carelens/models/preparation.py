@@ -31,16 +31,8 @@ NUMBERS = ("discharges", "charges", "payments", "rate", "cost_per_discharge")
 class Preparation:
     model: PipelineModel
     feature_names: list[str]
-    categories: list[str]
-    category_sizes: list[int]
     features_col: str = "features"
 
-    def active_count(self):
-        """Number of categories whose value sets an indicator (not the dropped level)."""
-        terms = [F.when(F.col(f"{c}__idxc") < max(s - 1, 0), 1).otherwise(0)
-                 for c, s in zip(self.categories, self.category_sizes)]
-        return sum(terms[1:], terms[0]) if terms else F.lit(0)
-
     def transform(self, df: DataFrame) -> DataFrame:
         return self.model.transform(df)
 
@@ -148,4 +140,4 @@ def fit_preparation(df: DataFrame, categories: Sequence[str] = CATEGORIES,
     names = [n[2:] if n.startswith("z_") else n for n in numeric]
     for c, labels in zip(categories, indexer.labelsArray):
         names += [f"{c}_{v}" for v in list(labels)[:-1]]
-    return Preparation(model, names, categories, sizes, features_col)
+    return Preparation(model, names, features_col)

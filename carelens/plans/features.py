@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.models import store
-from carelens.models.preparation import fit_preparation
+from carelens.models.indicators import fit_indicators, load_indicators
 from carelens.operators import features, labels, splits
 from carelens.schema import CATEGORIES, ID_COLUMNS, MEASURES
-from carelens.session import run_folder
 from carelens.sources.tables import charge_records
 
 KEEP = ("record_id", "loaded_at")
@@ -83,16 +82,10 @@ STANDARDIZE_MEASURES_SQL = (
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the preparation on all rows, save it, reload it and apply the saved copy."""
-    from pyspark.ml import PipelineModel
-
     df = charge_records(spark, data_dir)
-    prep = fit_preparation(df)
-    path = os.path.join(run_folder(spark, "preparation"), "model")
-    prep.model.write().save(path)
-    saved = PipelineModel.load(path)
-    out = saved.transform(df)
-    return out.select(*KEEP, "z_discharges", "z_charges", "z_payments", "z_rate", "z_cost_per_discharge",
-                      prep.active_count().cast("int").alias("n_active"))
+    folder = store.publish(spark, data_dir, "features", lambda folder: fit_indicators(df).save(spark, folder))
+    return load_indicators(spark, folder).transform(df).select(
+        *KEEP, "z_discharges", "z_charges", "z_payments", "z_rate", "z_cost_per_discharge", F.size("active").alias("n_active"))
 
 
 def group_volume_label(spark: SparkSession, data_dir: str) -> DataFrame:
