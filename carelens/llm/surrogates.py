@@ -1,8 +1,7 @@
 """Replacement of personal data by keyed surrogates of the same kind and format.
 
 Every value is permuted within the set of all values of its format: letters stay vowels or
-consonants of their script and case, digits stay digits, card numbers keep a valid or invalid
-check digit, first names stay names of the same gender and script.  A keyed permutation needs
+consonants of their script and case, digits stay digits, card numbers keep a valid check digit, first names stay names of the same gender and script.  A keyed permutation needs
 no table of what was replaced: one value has the same surrogate in all texts, two values never
 share one, and no value is its own surrogate.
 """
@@ -35,20 +34,31 @@ FIRST_NAMES = (
     ("Александр", "Дмитрий", "Сергей", "Андрей", "Алексей", "Иван", "Михаил", "Николай"),
     ("Анна", "Мария", "Елена", "Ольга", "Наталья", "Екатерина", "Татьяна", "Ирина"))
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа")
-# Capitalised words that can follow a name but are no part of one.
+# What people do, and how they are addressed: two or more capitalised words beside these are a name.
+DEEDS = ("said wrote called met asked told replied answered phoned emailed thanked married visited signed lives works "
+         "sagte schrieb traf fragte antwortete besuchte wohnt arbeitet dijo escribió llamó preguntó vive trabaja "
+         "écrit répondu rencontré habite travaille сказал сказала написал написала ответил ответила живёт работает").split()
+GREETINGS = ("Dear Hello Hi Regards Sincerely Liebe Lieber Hallo Grüße Estimado Estimada Hola Saludos Cher Chère Bonjour "
+             "Cordialement Уважаемый Уважаемая Дорогой Дорогая Здравствуйте").split()
+INTRODUCTIONS = ("name is", "name:", "named", "Name ist", "nom est", "nombre es", "зовут")
+# Capitalised words that end the names of things and bodies.
+THINGS = set("license licence university college school hospital street road avenue city county state states company group bank "
+             "inc ltd llc gmbh corporation foundation institute department office court act times post news".split())
+# Capitalised words that can stand beside a name but are no part of one.
 NO_NAMES = set("a an and as at but by for from he her his i if in is it no not of on or our she so that the their then they this to was we when "
-               "with you der die das und ist im el la los las y en le les et il elle und в и на он она не но что это".split())
+               "with you when while after before yesterday today later then also here there now der die das und ist im el la los las y en le les et il elle und в и на он она не но что это".split())
 SURNAME_ENDINGS = ("ская", "ский", "ова", "ева", "ина", "ов", "ев", "ин")
 
 _CLASS_OF = {c: known for known in CLASSES for c in known}
 _NAME_GROUP = {name: group for group in FIRST_NAMES for name in group}
 _LOCAL = re.compile(r"[\w.+%-]+$")
 _DOMAIN = re.compile(r"[\w-]{1,63}(?:\.[\w-]{1,63})*\.[^\W\d_]{2,24}")
-_NUMERIC = re.compile(r"[+(\d][\d().+ -]{5,}\d")
+_NUMERIC = re.compile(r"[+(\d][\d().+ -]{5,}+")
 _NUMBERS = re.compile(r"""
     (?P<address>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d))
   | (?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)
-      |(?<![\w(])\(\d{3}\)[ ]?\d{3}[ .-]\d{4}(?!\w)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]))
+      |(?<![\w(])\(\d{3}\)[ ]?\d{3}[ .-]\d{4}(?!\w)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])
+      |(?<![\w.+-])0[1-9]\d{0,3}[ -]\d{5,8}(?![\w-])|(?<![\w.+-])0\d0[ ]\d{5,8}(?![\w-]))
   | (?P<identity>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
   | (?P<card>(?<![\w-])(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?![\w-]))""", re.X)
 _ACCOUNT = re.compile(r"[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w)")
@@ -56,6 +66,11 @@ _KEYS = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w)|(?:sk|pk)[-_][\w-]{16,}|gh[
 _VALUE = re.compile(r"[=:]\s{0,9}['\"]?([^\s'\"]{6,})")
 _SECRET_NAME = re.compile(r"(?:api[ _-]?key|access[ _-]?key|token|secret|password|passwd|pwd)['\"]?\s{0,9}$", re.I)
 _CAPITAL = re.compile(r"[A-ZÀ-ÞА-Я][^\W\d_]+")
+_PERSON = r"[A-ZÀ-ÞА-Я][^\W\d_]+(?:[ -][A-ZÀ-ÞА-Я](?:[^\W\d_]+|\.)){1,3}"
+_PEOPLE = re.compile(rf"(?<![^\W_]){_PERSON}(?:(?:,|,? (?:and|und|et|y|и)) {_PERSON})*")
+_DEED_AFTER = re.compile(rf",? (?:(?:has|have|had|a|ont|ha|han|hat|haben) )?(?:{'|'.join(DEEDS)})\b")
+_CUE_BEFORE = re.compile(rf"\b(?:(?:{'|'.join(DEEDS)})(?: (?:to|with|for|by|an|mit|bei|für|à|avec|pour|con|para|с|для|a))?|"
+                         rf"(?:{'|'.join(GREETINGS)}),?|{'|'.join(INTRODUCTIONS)})\s$")
 _SURNAMES = re.compile(r"\.?[ ]((?:[A-ZÀ-ÞА-Я][^\W\d_]+(?:-[A-ZÀ-ÞА-Я][^\W\d_]+)?)(?:[ ][A-ZÀ-ÞА-Я][^\W\d_]+)?)")
 
 
@@ -81,8 +96,14 @@ def exchange(x: int, size: int, key: bytes) -> int:
     return _permute((_permute(x, size, key) + 1) % size, size, key, back=True) if size > 1 else x
 
 
+# Longer values are permuted piece by piece, as the numbers that stand for them would grow too large.
+LONGEST_PIECE = 1000
+
+
 def same_format(text: str, key: bytes) -> str:
     """Replace letters and digits of ``text`` by others of their class; the rest stays."""
+    if len(text) > LONGEST_PIECE:
+        return "".join(same_format(text[i:i + LONGEST_PIECE], key + b"%d" % i) for i in range(0, len(text), LONGEST_PIECE))
     classes = [_CLASS_OF.get(c.lower()) for c in text]
     value = size = 0
     size = 1
@@ -106,8 +127,13 @@ def _check_digit(digits: str) -> int:
 def _card(text: str, key: bytes) -> str:
     last = max(i for i, c in enumerate(text) if c.isdigit())
     body = same_format(text[:last], key)
-    gap = int(text[last]) - _check_digit(re.sub(r"\D", "", text[:last]))
-    return body + str((_check_digit(re.sub(r"\D", "", body)) + gap) % 10) + text[last + 1:]
+    return body + str(_check_digit(re.sub(r"\D", "", body))) + text[last + 1:]
+
+
+def _is_card(text: str) -> bool:
+    """Whether the check digit fits, and the number is not that of a book."""
+    digits = re.sub(r"\D", "", text)
+    return int(digits[-1]) == _check_digit(digits[:-1]) and not (len(digits) == 13 and digits[:3] in ("978", "979"))
 
 
 def _address(text: str, key: bytes) -> str:
@@ -144,6 +170,25 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     return {"card": _card, "address": _address}.get(kind, same_format)(value, key)
 
 
+def _people(text: str) -> Iterator[tuple[int, int, str]]:
+    """Full names, told by their shape and by a deed, greeting or introduction beside them.
+
+    In a list of names a cue beside one holds for all.
+    """
+    for group in _PEOPLE.finditer(text):
+        if not (group[0].split(" ", 1)[0] in GREETINGS or _DEED_AFTER.match(text, group.end())
+                or _CUE_BEFORE.search(text[max(0, group.start() - 30):group.start()])):
+            continue
+        for person in re.finditer(_PERSON, group[0]):
+            words = [w for w in _CAPITAL.finditer(person[0]) if w[0] not in TITLES and w[0] not in GREETINGS]
+            while words and words[0][0].lower() in NO_NAMES:
+                del words[0]
+            known = {w[0].lower() for w in words}
+            if len(known) > 1 and not known & (NO_NAMES | THINGS):
+                start = group.start() + person.start()
+                yield start + words[0].start(), start + words[-1].end(), "name"
+
+
 def find_personal_data(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every value found, in order and without overlaps."""
     found = []
@@ -155,14 +200,16 @@ def find_personal_data(text: str) -> list[tuple[int, int, str]]:
         at = text.find("@", at + 1)
     for run in _NUMERIC.finditer(text):
         for m in _NUMBERS.finditer(text, run.start(), run.end() + 1):
-            if m.lastgroup != "address" or all(int(p) < 256 for p in m[0].split(".")):
+            if m.lastgroup == "address" and any(int(p) > 255 for p in m[0].split(".")):
+                continue
+            if m.lastgroup != "card" or _is_card(m[0]):
                 found.append((*m.span(), m.lastgroup))
     for kind, pattern in (("account", _ACCOUNT), ("key", _KEYS)):
         found += [(*m.span(), kind) for m in pattern.finditer(text) if not text[m.start() - 1:m.start()].isalnum()]
     for m in _VALUE.finditer(text) if "=" in text or ":" in text else ():
         if _SECRET_NAME.search(text[max(0, m.start() - 30):m.start()]):
             found.append((*m.span(1), "secret"))
-    names = []
+    names = list(_people(text))
     for m in _CAPITAL.finditer(text):
         first = m[0] in _NAME_GROUP
         if (first or m[0] in TITLES) and (after := _SURNAMES.match(text, m.end())):
@@ -212,8 +259,8 @@ def pseudonymize(docs: DataFrame, key: str | None = None) -> DataFrame:
     """Replace personal data in all texts of ``docs`` (doc_id, text; other columns are ignored).
 
     Finds e-mail and network addresses, telephone, card, account and identity numbers, access
-    keys, passwords, names after a title or known first name, and parts of these names anywhere
-    else in the same text.  Returns one row per input
+    keys, passwords, names after a title or known first name or beside words that tell of people, and
+    parts of these names anywhere else in the same text.  Returns one row per input
     row: doc_id, text, n_replaced and the kinds replaced in order.  Texts without such data
     come back unchanged, null texts as null.  Whoever holds ``key`` can undo the replacement, and only
     the same key gives the same surrogates again; without one a random key is used and forgotten.
