@@ -22,9 +22,14 @@ from carelens.llm.components import connected_components
 from carelens.session import cut_lineage, ship_package
 from carelens.sources.tables import read_table
 
-# One pivot for so many vectors, up to a fixed number: pivots and cell sizes are broadcast.
-VECTORS_PER_CELL, MOST_PIVOTS = 4000, 4096
-BLOCK_ROWS = 4096
+# Vectors without any clusters lie near most borders and are copied into most cells.  The number of
+# cells therefore grows with the square root of that of the vectors: twice as many for four times
+# the vectors, and two for this many.
+VECTORS_PER_CELL = 4096
+# Two blocks meet in one task: so many vectors, fewer if they are long.
+BLOCK_ROWS, BLOCK_VALUES = 32768, 1 << 21
+# Numbers that a task works on at once.
+PIECE_VALUES = 1 << 21
 
 
 def _unit(vectors) -> np.ndarray:
@@ -49,51 +54,74 @@ def _marked(vectors: DataFrame) -> DataFrame:
             yield pd.DataFrame(found, columns=["mark1", "mark2"], dtype="Int64")
 
     ship_package(vectors.sparkSession)
-    return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding")).withColumn(
+    kind = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
+    return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("embedding")).withColumn(
         "mark", F.pandas_udf(marks, "mark1 long, mark2 long")("embedding")).select("vec_id", "embedding", "mark.*")
 
 
 def _placed(reach: float, pivots: dict[int, np.ndarray]):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        apart = {size: np.sqrt(np.maximum(2.0 - 2.0 * points @ points.T, 0.0)) for size, points in pivots.items()}
         for batch in batches:
-            for size, part in batch.groupby(batch["embedding"].map(len)):
+            for size, alike in batch.groupby(batch["embedding"].map(len)):
                 points = pivots[size]
-                near = 2.0 - 2.0 * _unit(part["embedding"]) @ points.T
-                home = near.argmin(axis=1)
-                between = np.sqrt(np.maximum(2.0 - 2.0 * points @ points.T, 0.0))[home]
-                # Twice the distance to the border between two cells, times that between their pivots.
-                border = near - near[np.arange(len(part)), home][:, None]
-                row, cell = np.nonzero((border <= 2 * reach * between + 1e-9) & (np.arange(len(points)) < home[:, None]))
-                row, cell = np.append(row, np.arange(len(part))), np.append(cell, home)
-                out = part.iloc[row].assign(size=size, cell=cell, own=np.arange(len(row)) >= len(row) - len(part))
-                yield out[["vec_id", "copies", "embedding", "size", "cell", "own"]]
+                # Each vector may be copied into every cell.
+                step = max(1, PIECE_VALUES // (len(points) * size))
+                for part in (alike.iloc[start:start + step] for start in range(0, len(alike), step)):
+                    near = 2.0 - 2.0 * _unit(part["embedding"]) @ points.T
+                    home = near.argmin(axis=1)
+                    # Twice the distance to the border between two cells, times that between their pivots.
+                    border = near - near[np.arange(len(part)), home][:, None]
+                    row, cell = np.nonzero((border <= 2 * reach * apart[size][home] + 1e-9) & (np.arange(len(points)) < home[:, None]))
+                    row, cell = np.append(row, np.arange(len(part))), np.append(cell, home)
+                    out = part.iloc[row].assign(size=size, cell=cell, own=np.arange(len(row)) >= len(row) - len(part))
+                    yield out[["vec_id", "copies", "embedding", "size", "cell", "own"]]
 
     return rows
 
 
+def _close_pairs(units: np.ndarray, left: np.ndarray, right: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions (i, j) of all pairs of ``left`` and ``right`` with a cosine of ``least`` or more, by i."""
+    rough = units.astype(np.float32)
+    other, step = rough[right].T, max(1, PIECE_VALUES // len(right))
+    for start in range(0, len(left), step):
+        cosines = rough[left[start:start + step]] @ other
+        i, j = np.nonzero(cosines >= least - 1e-4)
+        close = cosines[i, j] >= least + 1e-4
+        i, j = left[start + i], right[j]
+        # Only pairs at the very limit need more digits.
+        doubtful = np.flatnonzero(~close)
+        for part in np.array_split(doubtful, 1 + len(doubtful) * units.shape[1] // PIECE_VALUES):
+            close[part] = np.einsum("ij,ij->i", units[i[part]], units[j[part]]) >= least
+        # Within one block each vector meets itself.
+        close &= i != j
+        yield i[close], j[close]
+
+
 def _pairs_of(least: float):
     def pairs(rows: pd.DataFrame) -> pd.DataFrame:
         """Links between two blocks of a cell: their number for each vector, and one tree over each linked part."""
         left, right = np.flatnonzero(rows["side"] != 1), np.flatnonzero(rows["side"] != 0)
         if not len(left) or not len(right):
             return pd.DataFrame({"vec_id": [], "links": [], "linked_to": []})
-        ids, copies, units = rows["vec_id"].to_numpy(), rows["copies"].to_numpy(), _unit(rows["embedding"])
-        rough = units.astype(np.float32)
-        links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        other_rough = rough[right].T
-        for start in range(0, len(left), 256):
-            i, j = np.nonzero(rough[left[start:start + 256]] @ other_rough >= least - 1e-4)
-            i, j = left[start + i], right[j]
-            # Within one block each pair turns up from both sides, and each vector meets itself.
-            exact = (np.einsum("ij,ij->i", units[i], units[j]) >= least) & (i != j)
-            i, j = i[exact], j[exact]
+        ids, copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
+        links, root, members = np.zeros(len(rows), np.int64), np.arange(len(rows)), {}
+        for i, j in _close_pairs(_unit(rows["embedding"]), left, right, least):
             np.add.at(links, i, copies[j])
+            # Within one block each pair turns up from both sides.
             if len(left) < len(rows):
                 np.add.at(links, j, copies[i])
-            for near in np.split(np.stack([i, j]), np.flatnonzero(np.diff(i)) + 1, axis=1) if len(i) else ():
-                parts = np.unique(root[np.append(near[1], near[0, 0])])
-                if len(parts) > 1:
-                    root[np.isin(root, parts)] = parts[0]
+            starts = np.flatnonzero(np.diff(i, prepend=-1))
+            for one, near in zip(i[starts], np.split(j, starts[1:])):
+                if (root[near] == root[one]).all():
+                    continue
+                # The smaller parts join the largest one.
+                *smaller, whole = sorted((members.pop(p, [p]) for p in np.unique(root[np.append(near, one)]).tolist()), key=len)
+                name = int(root[whole[0]])
+                for part in smaller:
+                    root[part] = name
+                    whole.extend(part)
+                members[name] = whole
         return pd.DataFrame({"vec_id": ids, "links": links, "linked_to": ids[root]})[links > 0]
 
     return pairs
@@ -118,14 +146,15 @@ def embedding_groups(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     distinct = cut_lineage(distinct)
     order, pivots = F.xxhash64("vec_id"), {}
     for size, count in distinct.groupBy(F.size("embedding")).count().collect():
-        wanted = min(MOST_PIVOTS, math.ceil(count / VECTORS_PER_CELL))
+        wanted = math.ceil(2 * math.sqrt(count / VECTORS_PER_CELL))
         chosen = distinct.where(F.size("embedding") == size).orderBy(order, "vec_id").limit(wanted).select("embedding")
         pivots[size] = _unit([r[0] for r in chosen.collect()])
     reach = math.sqrt(max(0.0, 2.0 - 2.0 * least))
     cells = cut_lineage(distinct.mapInPandas(
-        _placed(reach, pivots), "vec_id long, copies long, embedding array<double>, size int, cell int, own boolean"))
-    sizes = cells.groupBy("size", "cell").agg(F.ceil(F.count_if("own") / BLOCK_ROWS).cast("int").alias("homes"),
-                                              F.ceil(F.count_if(~F.col("own")) / BLOCK_ROWS).cast("int").alias("guests"))
+        _placed(reach, pivots), f"vec_id long, copies long, embedding {dict(distinct.dtypes)['embedding']}, size int, cell int, own boolean"))
+    block_rows = F.greatest(F.lit(1), F.least(F.lit(BLOCK_ROWS), F.floor(F.lit(BLOCK_VALUES) / F.col("size"))))
+    sizes = cells.groupBy("size", "cell").agg(F.count_if("own").alias("homes"), F.count_if(~F.col("own")).alias("guests")).select(
+        "size", "cell", *[F.ceil(F.col(c) / block_rows).cast("int").alias(c) for c in ("homes", "guests")])
     # Own blocks meet each other once and all blocks of guests; guests never meet each other.
     block = F.when(F.col("own"), F.pmod(order, F.col("homes"))).otherwise(F.col("homes") + F.pmod(order, F.greatest("guests", F.lit(1)))).cast("int")
     meets = F.when(F.col("own"), F.sequence(F.lit(0), F.col("homes") + F.col("guests") - 1)).otherwise(F.sequence(F.lit(0), F.col("homes") - 1))

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from carelens.llm import embeddings
@@ -46,3 +47,26 @@ def test_missing_ids_and_repeated_rows(spark):
     got = sorted(((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in embeddings.embedding_groups(table).collect()))
     assert got == [(0, 0, 0, True), (1, 1, 1, True), (1, 1, 1, True), (2, 0, 2, True)]
     assert embeddings.embedding_groups(table.limit(0)).count() == 0
+
+
+def test_vectors_without_clusters_are_copied_in_small_pieces(monkeypatch):
+    """Made-up random vectors, which lie near the borders of most cells."""
+    monkeypatch.setattr(embeddings, "PIECE_VALUES", 20_000)
+    rng = np.random.default_rng(3)
+    vectors, pivots = rng.standard_normal((1000, 32)), embeddings._unit(rng.standard_normal((50, 32)))
+    batch = pd.DataFrame({"vec_id": range(1000), "copies": 1, "embedding": list(vectors)})
+    pieces = list(embeddings._placed(math.sqrt(0.1), {32: pivots})(iter([batch])))
+    assert max(len(piece) * 32 for piece in pieces) <= 20_000
+    assert sorted(i for piece in pieces for i in piece.loc[piece["own"], "vec_id"]) == list(range(1000))
+
+
+def test_close_pairs_of_one_large_family(monkeypatch):
+    """Made-up near copies, some of them just at the limit: the same pairs in any number of pieces."""
+    rng = np.random.default_rng(4)
+    units = embeddings._unit(rng.standard_normal(16) + 0.235 * rng.standard_normal((300, 16)))
+    left, right = np.arange(0, 200), np.arange(100, 300)
+    wanted = [(i, j) for i in left for j in right if i != j and units[i] @ units[j] >= 0.95]
+    for values in (1 << 20, 500):
+        monkeypatch.setattr(embeddings, "PIECE_VALUES", values)
+        found = [(i, j) for part in embeddings._close_pairs(units, left, right, 0.95) for i, j in zip(*part)]
+        assert found == wanted and 1000 < len(wanted) < 39_000
