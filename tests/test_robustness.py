@@ -6,6 +6,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+import pytest
 from carelens.functions.quantiles import exact_quantiles
 from carelens.models import store
 from carelens.operators import splits
@@ -68,3 +69,24 @@ def test_newest_save_is_current(spark, scratch_dir):
         store.publish(spark, scratch_dir, "note", lambda folder: store.write_json(spark, os.path.join(folder, "note.json"), text))
     assert store.read_json(spark, os.path.join(store.find(spark, scratch_dir, "note"), "note.json")) == "second"
     assert store.find(spark, scratch_dir, "other") is None
+
+
+@pytest.fixture()
+def no_own_broadcasts(spark):
+    """Tables too large for Spark to broadcast by itself."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _shuffled_joins(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin")
+
+
+def test_rows_of_one_class_do_not_meet_in_one_task(spark, no_own_broadcasts):
+    rows = spark.range(2000).selectExpr("id as record_id", "if(id % 9 = 0, null, id % 2) as label")
+    split = splits.stratified_split(rows, "record_id", "label")
+    assert _shuffled_joins(split) == 0
+    found = {(r.label, r.split): r["count"] for r in split.groupBy("label", "split").count().collect()}
+    assert sum(found.values()) == 2000 and len(found) == 5 and found[None, "train"] == 223
