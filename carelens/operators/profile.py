@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import is_present, long_form, no_nan, scalar
+from carelens.functions.joins import small_side
 from carelens.functions.quantiles import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -167,6 +168,8 @@ def kernel_density(values: DataFrame, keys: Sequence[str], points: int = 100) ->
         (F.lit(0.9) * spread * F.pow(F.col("_n").cast("double"), F.lit(-0.2))).alias("_h"))
     stats = stats.withColumn("_start", F.col("_min") - 3 * F.col("_h")).withColumn(
         "_step", (F.col("_max") + 3 * F.col("_h") - F.col("_start")) / F.lit(float(points - 1)))
+    # One row per key, brought to the values: those of one key would else all meet in one task.
+    stats = small_side(stats)
     bins = values.join(stats, keys).groupBy(
         *keys, F.floor((F.col("value") - F.col("_start")) / (F.col("_h") * _BIN_FRACTION)).alias("_b")
     ).agg(F.count(F.lit(1)).alias("_c"), F.avg("value").alias("_m"))

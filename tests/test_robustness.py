@@ -7,6 +7,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 import pytest
+from carelens.operators import profile, splits
 from carelens.functions.quantiles import exact_quantiles
 from carelens.models import store
 from carelens.operators import splits
@@ -90,3 +91,10 @@ def test_rows_of_one_class_do_not_meet_in_one_task(spark, no_own_broadcasts):
     assert _shuffled_joins(split) == 0
     found = {(r.label, r.split): r["count"] for r in split.groupBy("label", "split").count().collect()}
     assert sum(found.values()) == 2000 and len(found) == 5 and found[None, "train"] == 223
+
+
+def test_values_of_one_column_do_not_meet_in_one_task(spark, no_own_broadcasts):
+    values = spark.range(2000).selectExpr("id % 2 as key", "cast(id % 97 as double) as value")
+    # The density at each point is joined to the points, a table of fixed size.
+    density = profile.kernel_density(values, ["key"])
+    assert _shuffled_joins(density) <= 1 and density.count() == 200
