@@ -7,6 +7,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 import pytest
+from carelens.sources import uploads
 from carelens.operators import profile, splits
 from carelens.functions.quantiles import exact_quantiles
 from carelens.models import store
@@ -98,3 +99,13 @@ def test_values_of_one_column_do_not_meet_in_one_task(spark, no_own_broadcasts):
     # The density at each point is joined to the points, a table of fixed size.
     density = profile.kernel_density(values, ["key"])
     assert _shuffled_joins(density) <= 1 and density.count() == 200
+
+
+def test_small_workbooks_share_tasks(spark):
+    """Made-up contents that are no workbooks."""
+    books = spark.range(1, 201).selectExpr("id as upload_id", "cast('no workbook' as binary) as content")
+    classes = spark.createDataFrame([], "definition string, classification string")
+    result = uploads.ingest_workbooks(books, classes)
+    assert result.cached[0].rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert result.files.where("problem = 'unreadable'").count() == 200
+    result.release()
