@@ -35,11 +35,13 @@ def _moments(centres: np.ndarray):
         restarts, k, d = centres.shape
         found = np.zeros((restarts, k, d + 2))
         for batch in batches:
-            rows = batch.to_numpy(float)
+            rows = np.ascontiguousarray(batch.to_numpy(float).T)
             for restart, own in enumerate(centres):
-                apart = ((rows[:, None] - own) ** 2).sum(axis=2)
-                member = apart.argmin(axis=1)[:, None] == np.arange(k)
-                found[restart] += np.column_stack([member.sum(axis=0), (apart * member).sum(axis=0), member.T.astype(float) @ rows])
+                # One coordinate at a time, so that no array has a row for each pair of row and centre and coordinate.
+                apart = np.stack([sum((x - c) ** 2 for x, c in zip(rows, centre)) for centre in own])
+                nearest_one = apart.argmin(axis=0)
+                least = apart.min(axis=0)
+                found[restart] += np.column_stack([np.bincount(nearest_one, values, k) for values in (None, least, *rows)])
         table = pd.DataFrame(found.reshape(restarts * k, -1)).add_prefix("m")
         yield table.assign(restart=np.repeat(np.arange(restarts), k), cluster=np.tile(np.arange(k), restarts))
 
