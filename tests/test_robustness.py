@@ -4,15 +4,14 @@ import io
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
-import pytest
-from carelens.sources import uploads
-from carelens.operators import profile, splits
 from carelens.functions.quantiles import exact_quantiles
 from carelens.models import store
-from carelens.operators import splits
+from carelens.operators import profile, splits
 from carelens.plans import modeling
+from carelens.sources import uploads
 from carelens.sources.uploads import TITLE_TO_COLUMN, ingest_text, workbook_rows
 
 
