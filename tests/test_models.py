@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from carelens.models import clustering, pricing, search, store, volume
+from carelens.models import clustering, preparation, pricing, search, store, volume
 from carelens.plans import features, ingest, modeling
 from carelens.sources.tables import charge_records
 from sql_check import duckdb_result
@@ -246,3 +246,8 @@ def test_cluster_rows_saves_its_profile(spark, tiny_dir):
     rows = modeling.cluster_rows(spark, tiny_dir)
     saved = spark.read.parquet(store.find(spark, tiny_dir, "cluster_rows") + "/profile")
     assert {r.cluster: r.n for r in saved.collect()} == {r["cluster"]: r["count"] for r in rows.groupBy("cluster").count().collect()}
+
+
+def test_rows_with_many_indicators_get_more_tasks(spark):
+    few = preparation.spread(spark.range(10), wide_rows=10).rdd.getNumPartitions()
+    assert preparation.spread(spark.range(10), wide_rows=50_000_000).rdd.getNumPartitions() == 200 > few
