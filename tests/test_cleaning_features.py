@@ -4,6 +4,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from carelens.operators import cleaning as cleaning_ops
 from carelens.plans import cleaning, features
 from sql_check import assert_same_rows, duckdb_result
 
@@ -118,3 +119,13 @@ def test_prepare_features_matches_manual(spark, data_dir):
                                 f"{c} <> (SELECT min({c}) FROM charge_records)")["n"][0]
         for c in ("drg_code", "definition", "classification", "provider", "state", "region"))
     assert got.n_active.sum() == total_active
+
+
+def test_large_tables_are_merged_by_more_tasks(spark, monkeypatch):
+    """Made-up versions of records; a missing key is a key of its own."""
+    rows = spark.createDataFrame([(None if i % 50 == 0 else i % 50, i) for i in range(400)], "record_id int, loaded_at int")
+    few = cleaning_ops.latest_versions(rows)
+    monkeypatch.setattr(cleaning_ops, "ROWS_PER_TASK", 20)
+    with_more = cleaning_ops.latest_versions(rows)
+    assert sorted(few.collect(), key=str) == sorted(with_more.collect(), key=str) and few.count() == 50
+    assert with_more.rdd.getNumPartitions() == 20
